@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import html.entities
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -75,6 +77,10 @@ def decode_entities_col(value: Column) -> Column:
     ).otherwise(value)
 
 
+# Ship this module's helpers to Python workers by value, so the UDFs run
+# even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STROKE = str.maketrans({"Ł": "L", "ł": "l"})
 _COMBINING = re.compile("[\u0300-\u036f]")
 

@@ -26,14 +26,16 @@ def coauthor_edges(pubs: DataFrame) -> DataFrame:
     )
 
 
-def publication_edges(pubs: DataFrame) -> DataFrame:
+def publication_edges(pubs: DataFrame, *keep: str) -> DataFrame:
     """Author-to-venue edges plus co-author edges, as one multiset.
 
     A publication with n distinct authors gives n^2 edges: each author sends
     one edge to the venue and one to each differently named co-author.
+    Columns in ``keep`` (such as ``year``) are carried onto every edge.
     """
-    occ = pubs.select(F.explode("authors").alias("src"), "authors", "venue")
+    occ = pubs.select(*keep, F.explode("authors").alias("src"), "authors", "venue")
     return occ.select(
+        *keep,
         "src",
         F.explode(
             F.concat(F.array("venue"), F.filter("authors", lambda other: other != F.col("src")))

@@ -9,7 +9,29 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
+                or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage for the iterations that follow.
+
+    With a checkpoint folder (the normal cluster setup) the rows are written
+    there by a reliable checkpoint, which survives lost executors.  Without
+    one the rows are persisted (memory, then disk) and recomputed from
+    lineage if a block is lost.
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -17,17 +17,25 @@ from bibrank.sources.tables import bib_records
 
 # 2^16 registers: about 0.4% standard error, well inside a 2% bound.
 SKETCH_LG_K = 16
+# Per venue: small venues stay in the sketch's exact list mode, large ones
+# get 2^14 registers (about 0.8% standard error against a 5% bound).
+VENUE_LG_K = 14
 QUANTILES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
 
 
+def _nonempty(column: str) -> F.Column:
+    """The sketch skips empty strings, and '' is a real node; prefix every value."""
+    return F.concat(F.lit("="), F.col(column))
+
+
 def approx_graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct nodes, distinct edges and distinct authors of the ranking graph."""
     edges = E.publication_edges(publications(bib_records(spark, tables_dir)))
     # A length prefix makes the pair encoding unambiguous for any names.
     pair = F.concat(F.length("src").cast("string"), F.lit(":"), F.col("src"), F.col("dst"))
     sketches = edges.agg(
-        F.hll_sketch_agg("src", SKETCH_LG_K).alias("s"),
-        F.hll_sketch_agg("dst", SKETCH_LG_K).alias("d"),
+        F.hll_sketch_agg(_nonempty("src"), SKETCH_LG_K).alias("s"),
+        F.hll_sketch_agg(_nonempty("dst"), SKETCH_LG_K).alias("d"),
         F.hll_sketch_agg(pair, SKETCH_LG_K).alias("e"),
     )
     return sketches.select(
@@ -43,7 +51,8 @@ def approx_distinct_authors_per_venue(spark: SparkSession, tables_dir: str) -> D
     return (
         pubs.select("venue", F.explode_outer("authors").alias("author"))
         .groupBy("venue")
-        .agg(F.approx_count_distinct("author", 0.01).cast("double").alias("authors"))
+        .agg(F.hll_sketch_agg(_nonempty("author"), VENUE_LG_K).alias("_s"))
+        .select("venue", F.hll_sketch_estimate("_s").cast("double").alias("authors"))
     )
 
 

@@ -57,17 +57,18 @@ def qualified_root(spark: SparkSession, folder: str) -> str:
 
 
 def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8",
-               path_glob: str | None = None) -> DataFrame:
+               path_glob: str | None = None, files: list[str] | None = None) -> DataFrame:
     """Every line of every file below ``folder`` (plain or compressed).
 
     Columns: ``file_path`` (relative to ``folder``), ``block`` (byte offset
     of the split the line was read in), ``lid`` (increasing within a split)
-    and ``value`` (decoded with ``encoding``; a trailing CR is kept).
+    and ``value`` (decoded with ``encoding``; a trailing CR is kept).  With
+    ``files``, only those files (below ``folder``) are read.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    raw = reader.text(folder)
+    raw = reader.text(files) if files is not None else reader.text(folder)
     root = qualified_root(spark, folder) + "/"
     value = F.col("value")
     if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8"):

@@ -42,21 +42,22 @@ def xml_to_publications(spark: SparkSession, folder: str, table_path: str,
     return spark.read.parquet(table_path)
 
 
-def rank_publications(pubs: DataFrame, decode: bool = False) -> DataFrame:
-    """Five ranking rounds over a publication table (``authors``, ``venue``)."""
+def rank_publications(pubs: DataFrame, decode: bool = False, rounds: int = R.ROUNDS) -> DataFrame:
+    """Ranking rounds (five by default) over a publication table (``authors``, ``venue``)."""
     if decode:
         pubs = pubs.select(
             F.transform("authors", decode_entities_col).alias("authors"),
             decode_entities_col(F.col("venue")).alias("venue"),
         )
     edge_set = E.distinct_edges(E.publication_edges(spread(pubs.select("authors", "venue"))))
-    return R.pagerank(edge_set)
+    return R.pagerank(edge_set, rounds=rounds)
 
 
 def rank_xml_folder(spark: SparkSession, folder: str, tags: Sequence[str] = PUBLICATION_TAGS,
-                    decode: bool = False, encoding: str = "UTF-8") -> DataFrame:
+                    decode: bool = False, encoding: str = "UTF-8",
+                    rounds: int = R.ROUNDS) -> DataFrame:
     """Ranks ``(node, rank)`` of the authors and venues of an XML folder."""
-    return rank_publications(xml_publications(spark, folder, tags, encoding), decode)
+    return rank_publications(xml_publications(spark, folder, tags, encoding), decode, rounds)
 
 
 def bibliography_pagerank(spark: SparkSession, input_folder: str, output_folder: str,

@@ -208,11 +208,19 @@ def author_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def word_counts(lines: DataFrame, column: str) -> DataFrame:
+    """Occurrences of every word of a text column split at single spaces.
+
+    Only U+0020 separates words; empty pieces are dropped; case and
+    punctuation stay part of the word.  Null texts are skipped.
+    """
+    words = lines.select(F.explode(F.split(F.col(column), " ", -1)).alias("word"))
+    return words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every space-separated word of all titles."""
-    titles = bib_records(spark, tables_dir).select("title").where(F.col("title").isNotNull())
-    words = titles.select(F.explode(F.split("title", " ", -1)).alias("word"))
-    return words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return word_counts(bib_records(spark, tables_dir).select("title"), "title")
 
 
 # ------------------------------------------------------------ leaderboards

@@ -39,3 +39,21 @@ def read_publication_xml(spark: SparkSession, path: str, row_tag: str = ROW_TAG)
         "rec_key", "title",
         F.when(F.size("author") > 0, F.col("author")).alias("authors"),
     )
+
+
+def read_xml_rows(spark: SparkSession, path: str, row_tag: str, drop_malformed: bool = False,
+                  schema: str | None = None) -> DataFrame:
+    """Rows of one element type from well-formed XML files, with inferred columns.
+
+    Spark's XML source: one row per ``row_tag`` element, attributes as
+    ``_name`` columns.  ``drop_malformed`` drops records the parser rejects
+    (for example, ones using entities the files do not declare) instead of
+    keeping them as rows of nulls.  For bibliography files with undeclared
+    entities, pretty-printing or records cut mid-file, use the record scan
+    and ``structured_articles`` instead.
+    """
+    reader = (spark.read.format("xml").option("rowTag", row_tag)
+              .option("mode", "DROPMALFORMED" if drop_malformed else "PERMISSIVE"))
+    if schema:
+        reader = reader.schema(schema)
+    return reader.load(path)

@@ -15,7 +15,7 @@ from bibrank.operators import rank as R
 from bibrank.plans import graph, iterative, sinks, xml_checks
 from bibrank.sources.rank_text import read_rank_text, write_rank_text
 from bibrank.sources.tables import bib_records
-from bibrank.sources.xml_sink import read_publication_xml, write_publication_xml
+from bibrank.sources.xml_sink import read_publication_xml, read_xml_rows, write_publication_xml
 from conftest import assert_same_rows
 
 
@@ -182,3 +182,13 @@ def test_structured_articles(spark, scratch):
     assert a.year == 2020 and a.ee == ["e1", "e2"] and a.journal == "J2" and a.volume is None
     b = rows["x/2"]
     assert str(b.mdate) == "2021-02-03" and b.year is None and b.authors == [] and b.ee == []
+
+
+def test_read_xml_rows_well_formed(spark, scratch):
+    # Made-up well-formed file: one record uses an undeclared entity.
+    text = ('<bib><article key="a"><author>X</author><journal>J</journal></article>'
+            '<article key="b"><author>Y&ouml;</author><journal>K</journal></article></bib>')
+    folder = ref.write_folder({"w.xml": text}, _fresh(scratch, "xml-w"))
+    kept = read_xml_rows(spark, folder, "article", drop_malformed=True,
+                         schema="_key string, author string, journal string").collect()
+    assert [(r._key, r.author, r.journal) for r in kept] == [("a", "X", "J")]

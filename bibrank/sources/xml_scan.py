@@ -44,6 +44,8 @@ PUBLICATION_TAGS = ("article", "inproceedings")
 _TAG_ALTERNATION = "|".join(RECORD_TAGS)
 # Cut a line in front of every record start tag (zero-width).
 _SPLIT_BEFORE_START = rf"(?=<(?:{_TAG_ALTERNATION})(?:[\s>]|$))"
+# A start tag anywhere in a line.
+_START_ANYWHERE = rf"<(?:{_TAG_ALTERNATION})(?:[\s>]|$)"
 # The tag name of a fragment that begins with a start tag.
 _LEADING_START = rf"^<({_TAG_ALTERNATION})(?:[\s>]|$)"
 
@@ -84,7 +86,13 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8",
 
 
 def _fragments(lines: DataFrame) -> DataFrame:
-    """Lines cut in front of start tags, with offsets and segment labels."""
+    """Lines cut in front of start tags, with offsets and segment labels.
+
+    ``rel`` is a fragment's character offset inside its split, ``seg`` the
+    offset of the latest start tag at or before it (null before the split's
+    first start tag) and ``split_last`` the offset of the split's last start
+    tag.  All three come from one window per (file, split).
+    """
     frags = lines.select(
         "file_path", "block", "lid",
         F.posexplode(F.split("value", _SPLIT_BEFORE_START, -1)).alias("pos", "frag"),
@@ -99,39 +107,50 @@ def _fragments(lines: DataFrame) -> DataFrame:
     in_split = Window.partitionBy("file_path", "block").orderBy("lid", "pos")
     before = in_split.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rel = F.coalesce(F.sum(F.length("piece")).over(before), F.lit(0)).cast("long")
-    is_start = F.col("start_tag") != ""
-    return frags.withColumn("rel", rel).withColumn(
-        "seg", F.last(F.when(is_start, F.col("rel")), ignorenulls=True).over(upto)
+    start_rel = F.when(F.col("start_tag") != "", F.col("rel"))
+    return frags.withColumn("rel", rel).select(
+        "*",
+        F.last(start_rel, ignorenulls=True).over(upto).alias("seg"),
+        F.max(start_rel).over(whole).alias("split_last"),
     )
 
 
 def _segments(frags: DataFrame) -> DataFrame:
-    """Fragments concatenated per (file, split, segment); ``seg`` null = head."""
+    """Fragments concatenated per (file, split, segment); ``seg`` null = head.
+
+    The fragments are already clustered by (file, split), so this
+    aggregation adds no shuffle.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("lid", "pos", "piece")))
     return frags.groupBy("file_path", "block", "seg").agg(
         F.array_join(F.transform(ordered, lambda x: x["piece"]), "").alias("text"),
         F.max(F.when(F.col("rel") == F.col("seg"), F.col("start_tag"))).alias("tag"),
-        F.sum(F.length("piece")).alias("chars"),
+        F.max("split_last").alias("split_last"),
     )
 
 
-def _split_table(segments: DataFrame) -> DataFrame:
-    """One row per (file, split): offsets and the owner of its head fragment."""
-    per_split = segments.groupBy("file_path", "block").agg(
-        F.sum("chars").alias("chars"),
-        F.max("seg").alias("last_seg"),
+def _split_table(lines: DataFrame) -> DataFrame:
+    """One row per (file, split): character base, owner of its head, later starts.
+
+    Built from a cheap aggregate of the lines (their lengths and whether they
+    hold a start tag), combined map-side, so it costs one small row per
+    split; a window per file orders the splits.
+    """
+    per_split = lines.groupBy("file_path", "block").agg(
+        F.sum(F.length("value") + 1).alias("chars"),
+        F.max(F.col("value").rlike(_START_ANYWHERE).cast("int")).alias("has_start"),
     )
     in_file = Window.partitionBy("file_path").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     later = in_file.rowsBetween(1, Window.unboundedFollowing)
-    has_start = F.col("last_seg").isNotNull()
     return per_split.select(
-        "file_path", "block", "last_seg",
+        "file_path", "block",
         F.coalesce(F.sum("chars").over(earlier), F.lit(0)).cast("long").alias("char_base"),
-        F.last(F.when(has_start, F.col("block")), ignorenulls=True).over(earlier).alias("owner_block"),
-        F.last(F.when(has_start, F.col("last_seg")), ignorenulls=True).over(earlier).alias("owner_seg"),
-        F.coalesce(F.max(has_start.cast("int")).over(later), F.lit(0)).alias("starts_after"),
+        F.last(F.when(F.col("has_start") == 1, F.col("block")), ignorenulls=True)
+        .over(earlier).alias("owner_block"),
+        F.coalesce(F.max("has_start").over(later), F.lit(0)).alias("starts_after"),
     )
 
 
@@ -142,38 +161,42 @@ def scan_segments(lines: DataFrame) -> DataFrame:
     start tag's ``<``), ``tag``, ``text`` (from the start tag up to the next
     start tag or the end of the file) and ``last_in_file``.
     """
-    frags = _fragments(lines)
-    segs = _segments(frags)
-    splits = _split_table(segs)
-    located = segs.join(splits.drop("chars"), ["file_path", "block"])
+    segs = _segments(_fragments(lines))
+    splits = _split_table(lines)
 
-    complete = located.where(F.col("seg") < F.col("last_seg")).select(
+    complete = segs.where(F.col("seg") < F.col("split_last")).select(
         "file_path", "block", "seg", "tag", "text", F.lit(False).alias("last_in_file"),
     )
-    tails = located.where(F.col("seg") == F.col("last_seg")).select(
-        "file_path", F.col("block").alias("owner_block"), F.col("seg").alias("owner_seg"),
-        F.col("block").alias("order"), "tag", "text",
-        (F.col("starts_after") == 0).alias("last_in_file"),
+    # A split's last segment continues into the heads of the following splits
+    # up to the next split holding a start tag; both are keyed by the owner split.
+    tails = segs.where(F.col("seg") == F.col("split_last")).join(
+        splits.select("file_path", "block", "starts_after"), ["file_path", "block"]
+    ).select(
+        "file_path", F.col("block").alias("owner_block"), F.col("block").alias("order"),
+        "seg", "tag", "text", (F.col("starts_after") == 0).alias("last_in_file"),
     )
-    heads = located.where(F.col("seg").isNull() & F.col("owner_block").isNotNull()).select(
-        "file_path", "owner_block", "owner_seg", F.col("block").alias("order"),
-        F.lit(None).cast("string").alias("tag"), "text",
+    heads = segs.where(F.col("seg").isNull()).join(
+        splits.select("file_path", "block", "owner_block"), ["file_path", "block"]
+    ).where(F.col("owner_block").isNotNull()).select(
+        "file_path", "owner_block", F.col("block").alias("order"),
+        F.lit(None).cast("long").alias("seg"), F.lit(None).cast("string").alias("tag"), "text",
         F.lit(None).cast("boolean").alias("last_in_file"),
     )
     stitched = (
         tails.unionByName(heads)
-        .groupBy("file_path", "owner_block", "owner_seg")
+        .groupBy("file_path", "owner_block")
         .agg(
             F.array_join(
                 F.transform(F.array_sort(F.collect_list(F.struct("order", "text"))),
                             lambda x: x["text"]), ""
             ).alias("text"),
+            F.max("seg").alias("seg"),
             F.max("tag").alias("tag"),
             F.max("last_in_file").alias("last_in_file"),
         )
         .where(F.col("tag").isNotNull())
-        .select("file_path", F.col("owner_block").alias("block"), F.col("owner_seg").alias("seg"),
-                "tag", "text", "last_in_file")
+        .select("file_path", F.col("owner_block").alias("block"), "seg", "tag", "text",
+                "last_in_file")
     )
     bases = splits.select("file_path", "block", "char_base")
     return (

@@ -26,8 +26,17 @@ RECORD_COLUMNS = [
     "booktitle", "year", "volume", "number", "pages", "publisher", "ee", "url", "crossref",
 ]
 
-# Rows arriving at least this long after the start of their mdate are late.
-LATE_AFTER = "INTERVAL 72 HOURS"
+# Rows arriving at least this many hours after 00:00 UTC of their mdate are late.
+LATE_AFTER_HOURS = 72
+
+
+def is_late(ingest_ts: str = "ingest_ts", mdate: str = "mdate") -> F.Column:
+    """Arrival 72 hours or more after the start (00:00 UTC) of the row's mdate.
+
+    Computed on epoch microseconds, so the session time zone plays no part.
+    """
+    limit = (F.unix_date(F.col(mdate)).cast("long") * 86400 + LATE_AFTER_HOURS * 3600) * 1000000
+    return F.unix_micros(F.col(ingest_ts)) >= limit
 
 
 # ---------------------------------------------------------------- versions
@@ -72,8 +81,7 @@ def record_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum((F.size(present_authors("authors")) == 0).cast("long")).alias("no_authors"),
         F.sum((F.col("journal").isNull() & F.col("booktitle").isNull()).cast("long"))
         .alias("no_venue"),
-        F.sum((F.col("ingest_ts") >= F.col("mdate").cast("timestamp") + F.expr(LATE_AFTER))
-              .cast("long")).alias("late_rows"),
+        F.sum(is_late().cast("long")).alias("late_rows"),
     )
     per_key = (
         records.distinct()

@@ -233,3 +233,13 @@ def test_approx_top_authors(spark, sf01):
             assert author not in got
     for author, est in got.items():
         assert abs(est - exact[author]) <= 0.0001 * total
+
+
+def test_late_rule_ignores_session_time_zone(spark, sf01):
+    expected = duck_over(sf01, *TABLES).execute(load_sql("record_quality_report")).fetchall()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        actual = analytics.record_quality_report(spark, sf01).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(actual, expected)

@@ -243,3 +243,15 @@ def test_late_rule_ignores_session_time_zone(spark, sf01):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(actual, expected)
+
+
+def test_pagerank_merged_names_brute_force(spark, odd_dir):
+    from bibrank.operators import edges as E
+    from bibrank.operators import rank as R
+    rows = duck_over(odd_dir, "bib_records").execute(
+        "SELECT authors, coalesce(journal, booktitle, '') FROM bib_records").fetchall()
+    pubs = [([_canonical(a) for a in (authors or []) if a is not None], _canonical(venue))
+            for authors, venue in rows]
+    table = spark.createDataFrame(pubs, "authors array<string>, venue string")
+    want = R.pagerank(E.distinct_edges(E.publication_edges(table))).collect()
+    assert_same_rows(names.pagerank_merged_names(spark, odd_dir).collect(), want)

@@ -8,11 +8,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-import xml_reference as ref
+import xml_brute_force as ref
 from bibrank.functions.records import publications
 from bibrank.operators import edges as E
 from bibrank.operators import rank as R
-from bibrank.plans import graph, iterative, sinks, xml_checks
+from bibrank.plans import graph, iterative, sinks, xml_validation
 from bibrank.sources.rank_text import read_rank_text, write_rank_text
 from bibrank.sources.tables import bib_records
 from bibrank.sources.xml_sink import read_publication_xml, read_xml_rows, write_publication_xml
@@ -131,7 +131,7 @@ def test_quarantine_matches_brute_force(spark, odd_dir, scratch):
     texts = ref.file_texts(odd_dir)
     folder = ref.write_folder(texts, _fresh(scratch, "xml-q"))
     clean, quarantine = _fresh(scratch, "clean"), _fresh(scratch, "quarantine")
-    got = xml_checks.record_quarantine(spark, folder, clean, quarantine).collect()
+    got = xml_validation.record_quarantine(spark, folder, clean, quarantine).collect()
     want = []
     for path, off, tag, status, xml in ref.scan(texts):
         issues = []
@@ -166,7 +166,7 @@ def test_scan_report_matches_brute_force(spark, odd_dir, scratch):
         else:
             c[1] += 1
     want = [(p, t, a, b, n) for (p, t), (a, b, n) in counts.items()]
-    assert_same_rows(xml_checks.scan_report(spark, folder).collect(), want)
+    assert_same_rows(xml_validation.scan_report(spark, folder).collect(), want)
 
 
 def test_structured_articles(spark, scratch):
@@ -176,7 +176,7 @@ def test_structured_articles(spark, scratch):
             '  <ee>e1</ee><ee>e2</ee>\n  <journal>J1</journal>\n  <journal>J2</journal>\n</article>\n'
             '<article key="x/2" mdate="2021-02-03">\n<year>20x</year>\n</article>\n</bib>\n')
     folder = ref.write_folder({"s.xml": text}, _fresh(scratch, "xml-s"))
-    rows = {r.rec_key: r for r in xml_checks.structured_articles(spark, folder).collect()}
+    rows = {r.rec_key: r for r in xml_validation.structured_articles(spark, folder).collect()}
     a = rows["x/1"]
     assert a.mdate is None and a.authors == ["Müller", "B"] and a.title == "On graphs & trees"
     assert a.year == 2020 and a.ee == ["e1", "e2"] and a.journal == "J2" and a.volume is None

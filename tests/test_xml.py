@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-import xml_reference as ref
+import xml_brute_force as ref
 from bibrank.functions.xml_fields import line_authors, line_venue
 from bibrank.plans import xml_jobs
 from bibrank.sources.rank_text import read_rank_text

@@ -63,7 +63,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for _ in range(MAX_STAR_ROUNDS):
         large = materialize(_large_star(current))
         changed = not _same_set(large, current)
+        current.unpersist()
         current = materialize(_small_star(large))
+        large.unpersist()
         if not changed:
             break
     else:

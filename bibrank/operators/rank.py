@@ -8,16 +8,18 @@ Semantics (kept on purpose, they decide the ranks):
 * Exactly ``rounds`` rounds, no convergence test, no redistribution of the
   rank that reaches a venue (venues have no out-edges), no renormalisation.
 
-Plan shape.  The links ``(src, dst, out_degree)`` are built once.  Each
-round is an inner join of links with the previous ranks on ``src`` followed
-by a sum over ``dst`` with map-side partial aggregation, so a venue that
-receives a tenth of all edges is pre-summed in every map task before the
-shuffle.  The ranks side is one row per node: adaptive execution turns the
-join into a broadcast join when the materialised ranks are below the
+Plan shape.  The links ``(src, dst, out_degree)`` are built and
+cached once (memory, then disk) by the job that runs the rounds, so no round
+recomputes the edge pipeline.
+Each round is an inner join of links with the previous ranks on ``src``
+followed by a sum over ``dst`` with map-side partial aggregation, so a venue
+that receives a tenth of all edges is pre-summed in every map task before
+the shuffle.  The ranks side is one row per node: adaptive execution turns
+the join into a broadcast join when the materialised ranks are below the
 broadcast threshold, and otherwise keeps a sort-merge join whose skewed
-partitions (a prolific author with many links) it splits.  Identical
-subplans (the edge set and the links) are reused across rounds through
-exchange reuse, so the corpus is scanned once per job.
+partitions (a prolific author with many links) it splits.  The final ranks
+are materialised (a reliable checkpoint when the session has a checkpoint
+folder) and the cached links released before the function returns.
 
 Every function accepts ``by`` key columns.  With ``by=("year",)`` the same
 plan ranks one independent graph per year in a single job.
@@ -27,10 +29,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibrank.operators.edges import out_degree
+from bibrank.session import materialize
 
 RESET = 0.15
 DAMPING = 0.85
@@ -89,20 +93,51 @@ def pagerank_step(links: DataFrame, ranks: DataFrame, reset: float = RESET,
     return damp(sum_contributions(shares, by), reset, damping, by)
 
 
+def _linked_nodes(links: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Initial ranks read from the links (one row per source)."""
+    return (
+        links.select(*by, F.col("src").alias("node")).distinct()
+        .withColumn("rank", F.lit(1.0))
+    )
+
+
+def ranking_chain(edge_set: DataFrame, rounds: int = ROUNDS, reset: float = RESET,
+                  damping: float = DAMPING,
+                  by: Sequence[str] = ()) -> tuple[DataFrame, list[DataFrame]]:
+    """The cached links and the lazy ranks ``[r0, ..., r_rounds]`` built on them.
+
+    The links are persisted (memory, then disk) and filled by the first job
+    that runs; the caller releases them with ``links.unpersist()`` once the
+    rounds it needs are materialised.
+    """
+    links = link_table(edge_set, by).persist(StorageLevel.MEMORY_AND_DISK)
+    history = [_linked_nodes(links, by)]
+    for _ in range(rounds):
+        history.append(pagerank_step(links, history[-1], reset, damping, by))
+    return links, history
+
+
 def pagerank_rounds(edge_set: DataFrame, rounds: int = ROUNDS, reset: float = RESET,
                     damping: float = DAMPING, by: Sequence[str] = ()) -> list[DataFrame]:
-    """Ranks after every round, ``[r0, r1, ..., r_rounds]`` (lazy DataFrames)."""
+    """Ranks after every round, ``[r0, r1, ..., r_rounds]`` (lazy, links not cached)."""
     links = link_table(edge_set, by)
-    ranks = [initial_ranks(edge_set, by)]
+    history = [initial_ranks(edge_set, by)]
     for _ in range(rounds):
-        ranks.append(pagerank_step(links, ranks[-1], reset, damping, by))
-    return ranks
+        history.append(pagerank_step(links, history[-1], reset, damping, by))
+    return history
 
 
 def pagerank(edge_set: DataFrame, rounds: int = ROUNDS, reset: float = RESET,
              damping: float = DAMPING, by: Sequence[str] = ()) -> DataFrame:
-    """Ranks ``(node, rank)`` after ``rounds`` rounds over a distinct edge set."""
-    return pagerank_rounds(edge_set, rounds, reset, damping, by)[-1]
+    """Ranks ``(node, rank)`` after ``rounds`` rounds over a distinct edge set.
+
+    Runs eagerly: one job computes all rounds over the cached links, the
+    final ranks are materialised, and the links are released.
+    """
+    links, history = ranking_chain(edge_set, rounds, reset, damping, by)
+    result = materialize(history[-1])
+    links.unpersist()
+    return result
 
 
 def pagerank_all_nodes(edge_set: DataFrame, rounds: int = ROUNDS, reset: float = RESET,
@@ -112,18 +147,20 @@ def pagerank_all_nodes(edge_set: DataFrame, rounds: int = ROUNDS, reset: float =
     The node set is every source and destination of the edge set; nodes
     without out-edges start unranked but never send anything anyway.
     """
-    links = link_table(edge_set)
+    links = link_table(edge_set).persist(StorageLevel.MEMORY_AND_DISK)
     nodes = (
-        edge_set.select(F.col("src").alias("node"))
-        .union(edge_set.select(F.col("dst").alias("node")))
+        links.select(F.col("src").alias("node"))
+        .union(links.select(F.col("dst").alias("node")))
         .distinct()
     )
-    ranks = initial_ranks(edge_set)
+    ranks = _linked_nodes(links, ())
     for _ in range(rounds):
         totals = sum_contributions(rank_contributions(link_rank_join(links, ranks)))
         filled = nodes.join(totals, "node", "left").fillna(0.0, subset=["total"])
         ranks = damp(filled, reset, damping)
-    return ranks
+    result = materialize(ranks)
+    links.unpersist()
+    return result
 
 
 def ranks_sorted(ranks: DataFrame) -> DataFrame:

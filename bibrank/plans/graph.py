@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bibrank.functions.records import publications
 from bibrank.operators import edges as E
 from bibrank.operators import rank as R
+from bibrank.session import materialize
 from bibrank.sources.tables import bib_records
 
 
@@ -116,7 +117,7 @@ def top_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pagerank_round_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round 0..5: ranked nodes, rank sum and the leader."""
-    rounds = R.pagerank_rounds(edge_set(spark, tables_dir))
+    links, rounds = R.ranking_chain(edge_set(spark, tables_dir))
     traces = [
         ranks.agg(
             F.lit(k).cast("int").alias("round"),
@@ -130,7 +131,9 @@ def pagerank_round_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = traces[0]
     for t in traces[1:]:
         out = out.unionByName(t)
-    return out
+    result = materialize(out)
+    links.unpersist()
+    return result
 
 
 def pagerank_all_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,21 +102,33 @@ def _linked_nodes(links: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def ranking_chain(edge_set: DataFrame, rounds: int = ROUNDS, reset: float = RESET,
-                  damping: float = DAMPING,
-                  by: Sequence[str] = ()) -> tuple[DataFrame, list[DataFrame]]:
+                  damping: float = DAMPING, by: Sequence[str] = (),
+                  cache_rounds: bool = False) -> tuple[DataFrame, list[DataFrame]]:
     """The cached links and the lazy ranks ``[r0, ..., r_rounds]`` built on them.
 
     The links are persisted (memory, then disk) and filled by the first job
-    that runs; the caller releases them with ``links.unpersist()`` once the
-    rounds it needs are materialised.
+    that runs.  With ``cache_rounds`` every round's ranks (one row per node)
+    are persisted as well, so a job that reads several rounds computes each
+    round once; a job that reads only the last round is faster without.
+    The caller releases the caches with :func:`release` once its result is
+    materialised.
     """
+    def kept(df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if cache_rounds else df
+
     links = link_table(edge_set, by).persist(StorageLevel.MEMORY_AND_DISK)
-    history = [_linked_nodes(links, by)]
+    history = [kept(_linked_nodes(links, by))]
     for _ in range(rounds):
-        history.append(pagerank_step(links, history[-1], reset, damping, by))
+        history.append(kept(pagerank_step(links, history[-1], reset, damping, by)))
     return links, history
 
 
+def release(links: DataFrame, history: list[DataFrame]) -> None:
+    """Drop the cached links and rounds of :func:`ranking_chain`."""
+    for df in [links, *history]:
+        df.unpersist()
+
+
 def pagerank_rounds(edge_set: DataFrame, rounds: int = ROUNDS, reset: float = RESET,
                     damping: float = DAMPING, by: Sequence[str] = ()) -> list[DataFrame]:
     """Ranks after every round, ``[r0, r1, ..., r_rounds]`` (lazy, links not cached)."""
@@ -135,8 +147,8 @@ def pagerank(edge_set: DataFrame, rounds: int = ROUNDS, reset: float = RESET,
     final ranks are materialised, and the links are released.
     """
     links, history = ranking_chain(edge_set, rounds, reset, damping, by)
-    result = materialize(history[-1])
-    links.unpersist()
+    result = materialize(history[-1].select(*by, "node", "rank"))
+    release(links, history)
     return result
 
 

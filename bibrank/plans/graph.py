@@ -117,7 +117,7 @@ def top_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pagerank_round_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round 0..5: ranked nodes, rank sum and the leader."""
-    links, rounds = R.ranking_chain(edge_set(spark, tables_dir))
+    links, rounds = R.ranking_chain(edge_set(spark, tables_dir), cache_rounds=True)
     traces = [
         ranks.agg(
             F.lit(k).cast("int").alias("round"),
@@ -132,7 +132,7 @@ def pagerank_round_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     for t in traces[1:]:
         out = out.unionByName(t)
     result = materialize(out)
-    links.unpersist()
+    R.release(links, rounds)
     return result
 
 

@@ -3,4 +3,4 @@ WITH latest AS (
     SELECT *, row_number() OVER (PARTITION BY rec_key ORDER BY mdate DESC) AS rn FROM bib_records
   ) WHERE rn = 1
 )
-SELECT * FROM latest
+SELECT * REPLACE (timezone('UTC', ingest_ts) AS ingest_ts) FROM latest

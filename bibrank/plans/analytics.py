@@ -368,3 +368,22 @@ def person_alias_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks.join(owners, "node", "left").select(
         "node", "rank", F.when(F.col("_n") == 1, F.col("_key")).alias("person_key")
     )
+
+
+# ------------------------------------------------------------ added views
+
+def venue_series_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranking summed per catalog series, so renamed or split venues compare as one.
+
+    One row per ``series_key`` with at least one ranked venue: its ranked
+    venues, their rank sum and the best single venue rank.
+    """
+    ranks = R.pagerank(E.distinct_edges(E.publication_edges(publications(bib_records(spark, tables_dir)))))
+    catalog = venue_catalog(spark, tables_dir).select("venue_name", "series_key")
+    ranked = ranks.join(F.broadcast(catalog), ranks.node == catalog.venue_name)
+    return ranked.groupBy("series_key").agg(
+        F.count(F.lit(1)).alias("venues"),
+        F.sum("rank").alias("rank_sum"),
+        F.max("rank").alias("best_rank"),
+    )
+

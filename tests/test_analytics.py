@@ -255,3 +255,18 @@ def test_pagerank_merged_names_brute_force(spark, odd_dir):
     table = spark.createDataFrame(pubs, "authors array<string>, venue string")
     want = R.pagerank(E.distinct_edges(E.publication_edges(table))).collect()
     assert_same_rows(names.pagerank_merged_names(spark, odd_dir).collect(), want)
+
+
+ADDED = [
+    (analytics.venue_series_rollup, "venue_series_rollup"),
+]
+
+
+@pytest.mark.parametrize("job,sql", ADDED, ids=[s for _, s in ADDED])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_added_views_match_sql(spark, data_root, folder, job, sql):
+    tables = f"{data_root}/{folder}"
+    actual = job(spark, tables).collect()
+    expected = duck_over(tables, *TABLES).execute(load_sql(sql)).fetchall()
+    assert_same_rows(actual, expected)
+    assert actual

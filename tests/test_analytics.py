@@ -270,3 +270,15 @@ def test_added_views_match_sql(spark, data_root, folder, job, sql):
     expected = duck_over(tables, *TABLES).execute(load_sql(sql)).fetchall()
     assert_same_rows(actual, expected)
     assert actual
+
+
+def test_write_keyed_table(spark, odd_dir, scratch):
+    import os
+    import uuid
+    path = os.path.join(scratch, f"latest-{uuid.uuid4().hex}")
+    latest = analytics.latest_record_versions(spark, odd_dir)
+    back = analytics.write_keyed_table(latest, path)
+    assert_same_rows(back.collect(), latest.collect())
+    assert back.select("rec_key").distinct().count() == back.count()
+    with pytest.raises(Exception):
+        analytics.write_keyed_table(latest, path)

@@ -121,13 +121,14 @@ def _segments(frags: DataFrame) -> DataFrame:
     """Fragments concatenated per (file, split, segment); ``seg`` null = head.
 
     The fragments are already clustered by (file, split), so this
-    aggregation adds no shuffle.
+    aggregation adds no shuffle.  ``split_last`` is constant per split and
+    is a grouping key so that filters on it (the split's open tail) are
+    applied before the text is aggregated.
     """
     ordered = F.array_sort(F.collect_list(F.struct("lid", "pos", "piece")))
-    return frags.groupBy("file_path", "block", "seg").agg(
+    return frags.groupBy("file_path", "block", "split_last", "seg").agg(
         F.array_join(F.transform(ordered, lambda x: x["piece"]), "").alias("text"),
         F.max(F.when(F.col("rel") == F.col("seg"), F.col("start_tag"))).alias("tag"),
-        F.max("split_last").alias("split_last"),
     )
 
 

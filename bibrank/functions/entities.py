@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # The HTML 4 named character references (252 names), from the standard library.
 HTML4_ENTITIES = dict(sorted(html.entities.name2codepoint.items()))
@@ -92,6 +92,8 @@ def strip_accents_text(text: str) -> str:
 
 def canonical_text(text: str) -> str:
     """Accent-stripped and recomposed (NFC); decoding and spaces are done on the JVM."""
+    if text.isascii():
+        return text
     return unicodedata.normalize("NFC", strip_accents_text(text))
 
 
@@ -105,6 +107,14 @@ def _recomposed_stripped(values: pd.Series) -> pd.Series:
     return values.map(lambda s: None if s is None else canonical_text(s))
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def _recomposed_stripped_arrays(values: pd.Series) -> pd.Series:
+    return values.map(
+        lambda names: None if names is None
+        else [None if n is None else canonical_text(n) for n in names]
+    )
+
+
 def squeeze_spaces(value: Column) -> Column:
     """Trim white space at both ends and collapse inner runs to one space."""
     return F.regexp_replace(F.regexp_replace(value, r"(?U)\s+", " "), r"^ | $", "")
@@ -113,3 +123,9 @@ def squeeze_spaces(value: Column) -> Column:
 def canonical_name_col(value: Column) -> Column:
     """Canonical spelling: decoded, accents stripped, NFC, spaces squeezed."""
     return squeeze_spaces(_recomposed_stripped(decode_entities_col(value)))
+
+
+def canonical_names_col(values: Column) -> Column:
+    """:func:`canonical_name_col` applied to every element of a string array."""
+    decoded = F.transform(values, decode_entities_col)
+    return F.transform(_recomposed_stripped_arrays(decoded), squeeze_spaces)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from bibrank.functions.entities import (
     canonical_name_col,
+    canonical_names_col,
     decode_entities_col,
     strip_accents_col,
 )
-from bibrank.functions.records import present_authors, venue_of
+from bibrank.functions.records import present_authors, spread, venue_of
 from bibrank.operators import edges as E
 from bibrank.operators import rank as R
 from bibrank.sources.tables import bib_records
@@ -55,26 +56,17 @@ def name_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def canonical_publications(records: DataFrame) -> DataFrame:
     """Publications with every author and the venue in canonical form.
 
-    The canonical form is computed once per distinct string and joined back
-    to the occurrences, which are then regrouped per record in byline order.
+    Decoding and white space run on the JVM; the accent step runs in one
+    Arrow-batched Python call per batch of rows (ASCII names return at
+    once), so no occurrence is shuffled to reach its canonical form.
     """
-    rows = records.select(
-        F.monotonically_increasing_id().alias("_rid"),
-        present_authors("authors").alias("authors"), venue_of().alias("venue"),
+    pubs = spread(records.select(
+        present_authors("authors").alias("authors"), venue_of().alias("venue")
+    ))
+    return pubs.select(
+        canonical_names_col(F.col("authors")).alias("authors"),
+        canonical_name_col(F.col("venue")).alias("venue"),
     )
-    occ = rows.select("_rid", "venue", F.posexplode("authors").alias("_pos", "raw"))
-    strings = (
-        occ.select("raw").unionByName(rows.select(F.col("venue").alias("raw"))).distinct()
-        .select("raw", canonical_name_col(F.col("raw")).alias("canonical"))
-    )
-    mapped = occ.join(strings, "raw").select("_rid", "venue", "_pos", "canonical")
-    pubs = mapped.groupBy("_rid").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "canonical"))),
-                    lambda x: x["canonical"]).alias("authors"),
-        F.first("venue").alias("venue"),
-    )
-    venue_canon = strings.withColumnRenamed("raw", "venue").withColumnRenamed("canonical", "_venue")
-    return pubs.join(venue_canon, "venue").select("authors", F.col("_venue").alias("venue"))
 
 
 def pagerank_merged_names(spark: SparkSession, tables_dir: str) -> DataFrame:

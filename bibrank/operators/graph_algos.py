@@ -77,7 +77,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def triangle_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``(node, neighbors, triangles)`` for an undirected simple graph.
+    """``(node, neighbors, triangles)`` for an undirected simple graph (eager).
 
     ``links`` holds each undirected link once as ``(u, v)``.
     """
@@ -103,8 +103,10 @@ def triangle_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
         .unionByName(closing.select(F.explode("third").alias("node"), F.lit(1).cast("long").alias("t")))
     )
     totals = credits.groupBy("node").agg(F.sum("t").alias("triangles"))
-    return (
+    result = materialize(
         nodes.join(degree, "node", "left").join(totals, "node", "left")
         .select("node", F.coalesce("deg", F.lit(0)).cast("long").alias("neighbors"),
                 F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles"))
     )
+    forward.unpersist()
+    return result

@@ -20,12 +20,15 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bibrank.session import materialize
+
 
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Rows of ``df`` in ``order`` with a 1-based ``name`` column, returned in that order.
 
     ``order`` must be a total order (end it with a unique column) so that the
-    numbering is deterministic.
+    numbering is deterministic.  Runs eagerly: the numbered rows are
+    materialised and the intermediate cache released before returning.
     """
     tagged = (
         df.orderBy(*order)
@@ -44,8 +47,10 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     ).fillna(0, subset=["_offset"])
     numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("long")
-    )
-    return numbered.drop("_part", "_local", "_offset").orderBy(name)
+    ).drop("_part", "_local", "_offset")
+    result = materialize(numbered)
+    tagged.unpersist()
+    return result.orderBy(name)
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

@@ -206,3 +206,42 @@ def test_rank_xml_matches_table_ranking(spark, odd_folder, odd_texts):
     got = xml_jobs.rank_xml_folder(spark, odd_folder).collect()
     assert_same_rows(got, want)
     assert len(got) > 0
+
+
+def test_scan_edge_cases(spark, scratch):
+    # Made-up files exercising the record boundary rules.
+    files = {
+        "cut.xml": '<bib>\n<article key="a">\n<author>A</author>\n</article>\n'
+                   '<article key="b">\n<author>B</author>\n',
+        "unclosed.xml": '<bib>\n<article key="1">\n<author>X</author>\n</article>\n'
+                        '<article key="2">\n<author>Y</author>\n'
+                        '<inproceedings key="3">\n<author>Z</author>\n</inproceedings>\n</bib>\n',
+        "mixed.xml": '<articles>\n<www key="h">\n<author>P</author>\n</www>\n'
+                     '<book key="k">\n<booktitle>T</booktitle>\n</book>\n'
+                     '<article key="m">\n<author>Q</author>\n<booktitle>T</booktitle>\n</article>\n</articles>\n',
+        "empty.xml": "",
+    }
+    folder = ref.write_folder(files, os.path.join(scratch, "xml-edge"))
+    rows = {(r.file_path, r.tag): r for r in scan_records(spark, folder).collect()}
+    keys = sorted((p, r.xml.split('"')[1]) for (p, _), r in rows.items())
+    assert keys == [("cut.xml", "a"), ("mixed.xml", "m"), ("unclosed.xml", "1"), ("unclosed.xml", "3")]
+    statuses = sorted((r.file_path, r.status) for r in scan_record_status(
+        spark, folder, ("article", "inproceedings")).collect())
+    assert statuses == [("cut.xml", "ok"), ("cut.xml", "truncated"), ("mixed.xml", "ok"),
+                        ("unclosed.xml", "ok"), ("unclosed.xml", "ok"), ("unclosed.xml", "unclosed")]
+    all_tags = sorted(r.tag for r in scan_records(spark, folder, RECORD_TAGS).collect())
+    assert all_tags == ["article", "article", "article", "book", "inproceedings", "www"]
+
+
+def test_scan_decodes_latin1(spark, scratch):
+    # A made-up ISO-8859-1 file: byte 0xF6 is the letter o with diaeresis.
+    folder = os.path.join(scratch, "xml-latin1")
+    os.makedirs(folder)
+    body = '<bib>\n<article key="x">\n<author>F\xf6</author>\n<journal>J</journal>\n</article>\n</bib>\n'
+    with open(os.path.join(folder, "l.xml"), "wb") as handle:
+        handle.write(body.encode("iso-8859-1"))
+    got = scan_records(spark, folder, encoding="ISO-8859-1").select(
+        line_authors("xml").alias("a")).collect()
+    assert [list(r.a) for r in got] == [["Fö"]]
+    offsets = [r.rec_offset for r in scan_records(spark, folder, encoding="ISO-8859-1").collect()]
+    assert offsets == [body.index("<article")]

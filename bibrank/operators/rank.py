@@ -8,13 +8,12 @@ Semantics (kept on purpose, they decide the ranks):
 * Exactly ``rounds`` rounds, no convergence test, no redistribution of the
   rank that reaches a venue (venues have no out-edges), no renormalisation.
 
-Plan shape.  The links ``(src, dst, out_degree)`` are built and
-cached once (memory, then disk) by the job that runs the rounds, so no round
-recomputes the edge pipeline.
-Each round is an inner join of links with the previous ranks on ``src``
-followed by a sum over ``dst`` with map-side partial aggregation, so a venue
-that receives a tenth of all edges is pre-summed in every map task before
-the shuffle.  The ranks side is one row per node: adaptive execution turns
+Plan shape.  The links ``(src, dst, out_degree)`` are built and cached
+once (memory, then disk) by the job that runs the rounds, so no round
+recomputes the edge pipeline.  Each round is an inner join of links with
+the previous ranks on ``src`` followed by a sum over ``dst`` with map-side
+partial aggregation, so a venue that receives a tenth of all edges is
+pre-summed in every map task before the shuffle.  The ranks side is one row per node: adaptive execution turns
 the join into a broadcast join when the materialised ranks are below the
 broadcast threshold, and otherwise keeps a sort-merge join whose skewed
 partitions (a prolific author with many links) it splits.  The final ranks
@@ -34,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibrank.operators.edges import out_degree
+from bibrank.operators.ordering import with_global_position
 from bibrank.session import materialize
 
 RESET = 0.15
@@ -178,13 +178,9 @@ def pagerank_all_nodes(edge_set: DataFrame, rounds: int = ROUNDS, reset: float =
 def ranks_sorted(ranks: DataFrame) -> DataFrame:
     """All ranked nodes in descending rank, ties by node, with 1-based positions.
 
-    A global sort (range-partitioned, so it scales) followed by
-    ``zipWithIndex``-free numbering: ``row_number`` over the sorted order
-    would pull every row into one task, so the position is computed from
-    per-partition counts instead.
+    A range-partitioned global sort numbered from per-partition counts; a
+    ``row_number`` over the whole order would pull every row into one task.
     """
-    from bibrank.operators.ordering import with_global_position
-
     return with_global_position(ranks, [F.desc("rank"), F.asc("node")], "position").select(
         "position", "node", "rank"
     )

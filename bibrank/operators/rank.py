@@ -39,11 +39,47 @@ from bibrank.session import materialize
 RESET = 0.15
 DAMPING = 0.85
 ROUNDS = 5
+# A source with more distinct neighbours than this is split over several
+# salts (one per this many links), so no task holds all of a hub's links.
+HOT_LINKS = 1_000_000
 
 
-def link_table(edge_set: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Distinct edges with their source's out-degree: ``(src, dst, out_degree)``."""
-    return edge_set.join(out_degree(edge_set, *by), [*by, "src"])
+def link_table(edge_set: DataFrame, by: Sequence[str] = (),
+               hot_links: int = HOT_LINKS) -> DataFrame:
+    """Distinct edges with their source's out-degree: ``(src, dst, out_degree, salt)``.
+
+    ``salt`` is 0 for ordinary sources; a source with more than
+    ``hot_links`` links gets ``ceil(out_degree / hot_links)`` salts and each
+    link one of them by a hash of its destination.
+    """
+    links = edge_set.join(out_degree(edge_set, *by), [*by, "src"])
+    return links.withColumn("salt", F.pmod(F.xxhash64("dst"), _salts(hot_links)).cast("int"))
+
+
+def _salts(hot_links: int) -> F.Column:
+    return F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(hot_links))).cast("int")
+
+
+def hot_sources(links: DataFrame, by: Sequence[str] = (),
+                hot_links: int = HOT_LINKS) -> DataFrame:
+    """``(node, salts)`` for the sources split over several salts.
+
+    At most ``links / hot_links`` rows, however large the graph.
+    """
+    return (
+        links.where(F.col("out_degree") > hot_links)
+        .select(*by, F.col("src").alias("node"), _salts(hot_links).alias("salts"))
+        .distinct()
+    )
+
+
+def salted_ranks(ranks: DataFrame, hot: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Ranks with one row per salt of each source (one row, salt 0, for most)."""
+    joined = ranks.join(hot, [*by, "node"], "left")
+    return joined.select(
+        *by, "node", "rank",
+        F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)).alias("salt"),
+    )
 
 
 def initial_ranks(edge_set: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,13 +91,19 @@ def initial_ranks(edge_set: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def link_rank_join(links: DataFrame, ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def link_rank_join(links: DataFrame, ranks: DataFrame, by: Sequence[str] = (),
+                   hot: DataFrame | None = None) -> DataFrame:
     """Inner join of links with the current ranks of their sources.
 
-    An unranked source sends nothing, so its edges are absent.
+    An unranked source sends nothing, so its edges are absent.  With
+    ``hot`` (see :func:`hot_sources`) the join also matches on the salt, so
+    a hub's links are met by its rank in as many tasks as it has salts.
     """
-    sources = ranks.select(*by, F.col("node").alias("src"), "rank")
-    return links.join(sources, [*by, "src"], "inner")
+    if hot is None:
+        sources = ranks.select(*by, F.col("node").alias("src"), "rank")
+        return links.join(sources, [*by, "src"], "inner")
+    sources = salted_ranks(ranks, hot, by).withColumnRenamed("node", "src")
+    return links.join(sources, [*by, "src", "salt"], "inner")
 
 
 def rank_contributions(joined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -87,9 +129,10 @@ def damp(totals: DataFrame, reset: float = RESET, damping: float = DAMPING,
 
 
 def pagerank_step(links: DataFrame, ranks: DataFrame, reset: float = RESET,
-                  damping: float = DAMPING, by: Sequence[str] = ()) -> DataFrame:
+                  damping: float = DAMPING, by: Sequence[str] = (),
+                  hot: DataFrame | None = None) -> DataFrame:
     """One round: join, share, sum, damp.  Replaces the previous ranks."""
-    shares = rank_contributions(link_rank_join(links, ranks, by), by)
+    shares = rank_contributions(link_rank_join(links, ranks, by, hot), by)
     return damp(sum_contributions(shares, by), reset, damping, by)
 
 
@@ -101,31 +144,50 @@ def _linked_nodes(links: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def cached_links(edge_set: DataFrame, by: Sequence[str] = (),
+                 hot_links: int = HOT_LINKS) -> tuple[DataFrame, DataFrame | None]:
+    """Persisted links for the rounds, and the hot sources if there are any.
+
+    The hot sources are found on the cached links (one small pass that also
+    fills the cache).  Without hot sources the links keep the partitioning
+    of the degree join and the rounds join on ``src`` alone; with them the
+    links are re-partitioned by ``(src, salt)`` and the rounds join on both.
+    """
+    links = link_table(edge_set, by, hot_links).persist(StorageLevel.MEMORY_AND_DISK)
+    hot = hot_sources(links, by, hot_links).persist(StorageLevel.MEMORY_AND_DISK)
+    if hot.isEmpty():
+        hot.unpersist()
+        return links, None
+    salted = links.repartition(*by, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    links.unpersist()
+    return salted, hot
+
+
 def ranking_chain(edge_set: DataFrame, rounds: int = ROUNDS, reset: float = RESET,
                   damping: float = DAMPING, by: Sequence[str] = (),
-                  cache_rounds: bool = False) -> tuple[DataFrame, list[DataFrame]]:
-    """The cached links and the lazy ranks ``[r0, ..., r_rounds]`` built on them.
-
-    The links are persisted (memory, then disk) and filled by the first job
-    that runs.  With ``cache_rounds`` every round's ranks (one row per node)
-    are persisted as well, so a job that reads several rounds computes each
-    round once; a job that reads only the last round is faster without.
-    The caller releases the caches with :func:`release` once its result is
-    materialised.
+                  cache_rounds: bool = False,
+                  hot_links: int = HOT_LINKS) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The cached inputs and the lazy ranks ``[r0, ..., r_rounds]`` built on them.
+
+    See :func:`cached_links` for the links.  With ``cache_rounds`` every
+    round's ranks (one row per node) are persisted as well, so a job that
+    reads several rounds computes each round once; a job that reads only the
+    last round is faster without.  The caller releases the caches with
+    :func:`release` once its result is materialised.
     """
     def kept(df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if cache_rounds else df
 
-    links = link_table(edge_set, by).persist(StorageLevel.MEMORY_AND_DISK)
+    links, hot = cached_links(edge_set, by, hot_links)
     history = [kept(_linked_nodes(links, by))]
     for _ in range(rounds):
-        history.append(kept(pagerank_step(links, history[-1], reset, damping, by)))
-    return links, history
+        history.append(kept(pagerank_step(links, history[-1], reset, damping, by, hot)))
+    return [df for df in (links, hot) if df is not None], history
 
 
-def release(links: DataFrame, history: list[DataFrame]) -> None:
-    """Drop the cached links and rounds of :func:`ranking_chain`."""
-    for df in [links, *history]:
+def release(cached: list[DataFrame], history: list[DataFrame]) -> None:
+    """Drop the cached inputs and rounds of :func:`ranking_chain`."""
+    for df in [*cached, *history]:
         df.unpersist()
 
 
@@ -140,26 +202,28 @@ def pagerank_rounds(edge_set: DataFrame, rounds: int = ROUNDS, reset: float = RE
 
 
 def pagerank(edge_set: DataFrame, rounds: int = ROUNDS, reset: float = RESET,
-             damping: float = DAMPING, by: Sequence[str] = ()) -> DataFrame:
+             damping: float = DAMPING, by: Sequence[str] = (),
+             hot_links: int = HOT_LINKS) -> DataFrame:
     """Ranks ``(node, rank)`` after ``rounds`` rounds over a distinct edge set.
 
     Runs eagerly: one job computes all rounds over the cached links, the
     final ranks are materialised, and the links are released.
     """
-    links, history = ranking_chain(edge_set, rounds, reset, damping, by)
+    cached, history = ranking_chain(edge_set, rounds, reset, damping, by,
+                                    hot_links=hot_links)
     result = materialize(history[-1].select(*by, "node", "rank"))
-    release(links, history)
+    release(cached, history)
     return result
 
 
 def pagerank_all_nodes(edge_set: DataFrame, rounds: int = ROUNDS, reset: float = RESET,
-                       damping: float = DAMPING) -> DataFrame:
+                       damping: float = DAMPING, hot_links: int = HOT_LINKS) -> DataFrame:
     """Variant that keeps every node: a node receiving nothing gets ``reset``.
 
     The node set is every source and destination of the edge set; nodes
     without out-edges start unranked but never send anything anyway.
     """
-    links = link_table(edge_set).persist(StorageLevel.MEMORY_AND_DISK)
+    links, hot = cached_links(edge_set, hot_links=hot_links)
     nodes = (
         links.select(F.col("src").alias("node"))
         .union(links.select(F.col("dst").alias("node")))
@@ -167,11 +231,11 @@ def pagerank_all_nodes(edge_set: DataFrame, rounds: int = ROUNDS, reset: float =
     )
     ranks = _linked_nodes(links, ())
     for _ in range(rounds):
-        totals = sum_contributions(rank_contributions(link_rank_join(links, ranks)))
+        totals = sum_contributions(rank_contributions(link_rank_join(links, ranks, hot=hot)))
         filled = nodes.join(totals, "node", "left").fillna(0.0, subset=["total"])
         ranks = damp(filled, reset, damping)
     result = materialize(ranks)
-    links.unpersist()
+    release([df for df in (links, hot) if df is not None], [])
     return result
 
 

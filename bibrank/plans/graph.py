@@ -1,7 +1,8 @@
 """Ranking jobs over the publication table ``bib_records``.
 
 Each function takes a session and the folder holding the Parquet tables and
-returns a lazy DataFrame.  Every record row is a publication (repeated rows
+returns a DataFrame; the multi-round jobs run their rounds eagerly and
+return the materialised result.  Every record row is a publication (repeated rows
 and all versions count); its authors are the non-null elements of
 ``authors`` and its venue is ``journal``, else ``booktitle``, else ``''``.
 """
@@ -117,7 +118,7 @@ def top_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pagerank_round_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round 0..5: ranked nodes, rank sum and the leader."""
-    links, rounds = R.ranking_chain(edge_set(spark, tables_dir), cache_rounds=True)
+    cached, rounds = R.ranking_chain(edge_set(spark, tables_dir), cache_rounds=True)
     traces = [
         ranks.agg(
             F.lit(k).cast("int").alias("round"),
@@ -132,7 +133,7 @@ def pagerank_round_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     for t in traces[1:]:
         out = out.unionByName(t)
     result = materialize(out)
-    R.release(links, rounds)
+    R.release(cached, rounds)
     return result
 
 

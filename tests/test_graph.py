@@ -77,6 +77,18 @@ def test_golden_ranks(golden_edges):
     assert [(r.node, r.rank) for r in top] == [("A", pytest.approx(0.4355402787824717, abs=1e-12))]
 
 
+def test_salted_hubs_give_the_same_ranks(golden_edges, spark, data_root):
+    # A threshold of 2 links splits every source with 3 or more neighbours.
+    plain = R.pagerank(golden_edges).collect()
+    salted = R.pagerank(golden_edges, hot_links=2).collect()
+    assert_same_rows(salted, plain, rel=1e-12)
+    assert R.hot_sources(R.link_table(golden_edges, hot_links=2), hot_links=2).count() == 3
+    every = R.pagerank_all_nodes(golden_edges, hot_links=2).collect()
+    assert_same_rows(every, R.pagerank_all_nodes(golden_edges).collect(), rel=1e-12)
+    es = graph.edge_set(spark, f"{data_root}/odd")
+    assert_same_rows(R.pagerank(es, hot_links=50).collect(), R.pagerank(es).collect())
+
+
 def test_golden_round_counts(golden_edges):
     counts = [r.count() for r in R.pagerank_rounds(golden_edges)]
     assert counts == [9, 11, 10, 10, 10, 10]

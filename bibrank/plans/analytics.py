@@ -39,6 +39,11 @@ def is_late(ingest_ts: str = "ingest_ts", mdate: str = "mdate") -> F.Column:
     return F.unix_micros(F.col(ingest_ts)) >= limit
 
 
+def ranks_of(records: DataFrame) -> DataFrame:
+    """The five-round ranking of a set of record rows."""
+    return R.pagerank(E.distinct_edges(E.publication_edges(publications(records))))
+
+
 # ---------------------------------------------------------------- versions
 
 def latest_versions(records: DataFrame) -> DataFrame:
@@ -69,8 +74,7 @@ def write_keyed_table(df: DataFrame, path: str, key: str = "rec_key") -> DataFra
 
 def pagerank_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranking over the newest version of every record only."""
-    pubs = publications(latest_record_versions(spark, tables_dir))
-    return R.pagerank(E.distinct_edges(E.publication_edges(pubs)))
+    return ranks_of(latest_record_versions(spark, tables_dir))
 
 
 def record_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +250,7 @@ def _roles(records: DataFrame) -> DataFrame:
 def ranks_by_node_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked nodes with role (author, venue, both) and position within the role."""
     records = bib_records(spark, tables_dir)
-    ranks = R.pagerank(E.distinct_edges(E.publication_edges(publications(records))))
+    ranks = ranks_of(records)
     roles = _roles(records)
     role = (F.when((F.col("is_author") == 1) & (F.col("is_venue") == 1), "both")
             .when(F.col("is_author") == 1, "author").otherwise("venue"))
@@ -283,7 +287,7 @@ def venue_kind_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     The catalog has a fixed size, so the ranked catalog venues are at most
     that many rows and one window per kind is cheap.
     """
-    ranks = R.pagerank(E.distinct_edges(E.publication_edges(publications(bib_records(spark, tables_dir)))))
+    ranks = ranks_of(bib_records(spark, tables_dir))
     catalog = venue_catalog(spark, tables_dir).select("venue_id", "venue_name", "venue_kind")
     ranked = ranks.join(F.broadcast(catalog), ranks.node == catalog.venue_name).select(
         "venue_id", "venue_name", "venue_kind", "rank"
@@ -308,20 +312,14 @@ def rank_change_between_snapshots(spark: SparkSession, tables_dir: str,
                                   cut: dt.date = SNAPSHOT_CUT) -> DataFrame:
     """Ranks of the records before ``cut`` against ranks of all records."""
     records = bib_records(spark, tables_dir)
-    old = R.pagerank(E.distinct_edges(E.publication_edges(
-        publications(records.where(F.col("mdate") < F.lit(cut))))))
-    new = R.pagerank(E.distinct_edges(E.publication_edges(publications(records))))
+    old = ranks_of(records.where(F.col("mdate") < F.lit(cut)))
+    new = ranks_of(records)
     joined = old.withColumnRenamed("rank", "old_rank").join(
         new.withColumnRenamed("rank", "new_rank"), "node", "full_outer")
     return joined.select("node", "old_rank", "new_rank",
                          (F.col("new_rank") - F.col("old_rank")).alias("delta"))
 
 
-def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pubs = publications(bib_records(spark, tables_dir))
-    return E.degree_distribution(E.distinct_edges(E.publication_edges(pubs)))
-
-
 # ---------------------------------------------------------- person aliases
 
 def person_aliases(persons: DataFrame) -> DataFrame:
@@ -378,7 +376,7 @@ def venue_series_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per ``series_key`` with at least one ranked venue: its ranked
     venues, their rank sum and the best single venue rank.
     """
-    ranks = R.pagerank(E.distinct_edges(E.publication_edges(publications(bib_records(spark, tables_dir)))))
+    ranks = ranks_of(bib_records(spark, tables_dir))
     catalog = venue_catalog(spark, tables_dir).select("venue_name", "series_key")
     ranked = ranks.join(F.broadcast(catalog), ranks.node == catalog.venue_name)
     return ranked.groupBy("series_key").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bibrank.functions.records import publications
 from bibrank.operators import edges as E
-from bibrank.operators import rank as R
+from bibrank.plans.analytics import ranks_of
 from bibrank.sources.tables import bib_records
 
 # 2^16 registers: about 0.4% standard error, well inside a 2% bound.
@@ -58,7 +58,7 @@ def approx_distinct_authors_per_venue(spark: SparkSession, tables_dir: str) -> D
 
 def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate rank quantiles (rank error at most 0.0001 of the node count)."""
-    ranks = R.pagerank(E.distinct_edges(E.publication_edges(publications(bib_records(spark, tables_dir)))))
+    ranks = ranks_of(bib_records(spark, tables_dir))
     qs = ranks.agg(F.percentile_approx("rank", QUANTILES, 10000).alias("q"))
     return qs.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in QUANTILES]).alias("p"), F.col("q")))

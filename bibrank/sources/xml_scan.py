@@ -88,10 +88,11 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8",
 def _fragments(lines: DataFrame) -> DataFrame:
     """Lines cut in front of start tags, with offsets and segment labels.
 
-    ``rel`` is a fragment's character offset inside its split, ``seg`` the
-    offset of the latest start tag at or before it (null before the split's
-    first start tag) and ``split_last`` the offset of the split's last start
-    tag.  All three come from one window per (file, split).
+    ``rel`` is a fragment's character offset inside its split, ``seg`` and
+    ``tag`` the offset and name of the latest start tag at or before it
+    (null before the split's first start tag) and ``split_last`` the offset
+    of the split's last start tag.  All come from one window per (file,
+    split).
     """
     frags = lines.select(
         "file_path", "block", "lid",
@@ -109,10 +110,12 @@ def _fragments(lines: DataFrame) -> DataFrame:
     upto = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rel = F.coalesce(F.sum(F.length("piece")).over(before), F.lit(0)).cast("long")
-    start_rel = F.when(F.col("start_tag") != "", F.col("rel"))
+    is_start = F.col("start_tag") != ""
+    start_rel = F.when(is_start, F.col("rel"))
     return frags.withColumn("rel", rel).select(
         "*",
         F.last(start_rel, ignorenulls=True).over(upto).alias("seg"),
+        F.last(F.when(is_start, F.col("start_tag")), ignorenulls=True).over(upto).alias("tag"),
         F.max(start_rel).over(whole).alias("split_last"),
     )
 
@@ -121,14 +124,13 @@ def _segments(frags: DataFrame) -> DataFrame:
     """Fragments concatenated per (file, split, segment); ``seg`` null = head.
 
     The fragments are already clustered by (file, split), so this
-    aggregation adds no shuffle.  ``split_last`` is constant per split and
-    is a grouping key so that filters on it (the split's open tail) are
-    applied before the text is aggregated.
+    aggregation adds no shuffle.  ``split_last`` and ``tag`` are constant
+    per segment and are grouping keys, so filters on them (the split's open
+    tail, the wanted record types) are applied before text is aggregated.
     """
     ordered = F.array_sort(F.collect_list(F.struct("lid", "pos", "piece")))
-    return frags.groupBy("file_path", "block", "split_last", "seg").agg(
+    return frags.groupBy("file_path", "block", "split_last", "seg", "tag").agg(
         F.array_join(F.transform(ordered, lambda x: x["piece"]), "").alias("text"),
-        F.max(F.when(F.col("rel") == F.col("seg"), F.col("start_tag"))).alias("tag"),
     )
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from bibrank.plans import analytics, approx, coauthors, names
 from bibrank.plans.sql import load_sql
-from conftest import assert_same_rows, duck_over
+from support import assert_same_rows, duck_over
 
 TABLES = ("bib_records", "venue_catalog", "person_records")
 

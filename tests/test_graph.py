@@ -13,7 +13,7 @@ from bibrank.operators import rank as R
 from bibrank.plans import graph
 from bibrank.plans.sql import load_sql
 
-from conftest import assert_same_rows, duck_over
+from support import assert_same_rows, duck_over
 
 RECORD_SCHEMA = (
     "rec_key string, rec_type string, mdate date, ingest_ts timestamp, authors array<string>, "

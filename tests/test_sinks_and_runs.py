@@ -16,7 +16,7 @@ from bibrank.plans import graph, iterative, sinks, xml_validation
 from bibrank.sources.rank_text import read_rank_text, write_rank_text
 from bibrank.sources.tables import bib_records
 from bibrank.sources.xml_sink import read_publication_xml, read_xml_rows, write_publication_xml
-from conftest import assert_same_rows
+from support import assert_same_rows
 
 
 def _fresh(scratch, name):

@@ -10,7 +10,7 @@ from bibrank.functions.xml_fields import line_authors, line_venue
 from bibrank.plans import xml_jobs
 from bibrank.sources.rank_text import read_rank_text
 from bibrank.sources.xml_scan import RECORD_TAGS, scan_record_status, scan_records
-from conftest import assert_same_rows
+from support import assert_same_rows
 
 # The seven-record golden bibliography (invented names) with a record that
 # starts mid-line and an encoded name.

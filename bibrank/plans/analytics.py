@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from bibrank.functions.records import present_authors, publications, spread, ven
 from bibrank.operators import edges as E
 from bibrank.operators import rank as R
 from bibrank.operators.ordering import top_k_per_group, with_global_position
+from bibrank.session import materialize
 from bibrank.sources.tables import bib_records, person_records, venue_catalog
 
 RECORD_COLUMNS = [
@@ -263,10 +265,14 @@ def ranks_by_node_role(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_authors_per_venue(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """The ``k`` highest-ranked authors linked to every venue string."""
+    """The ``k`` highest-ranked authors linked to every venue string.
+
+    The edge set feeds both the ranking and the candidates, so it is cached
+    for the job and released once the result is materialised.
+    """
     records = bib_records(spark, tables_dir)
     pubs = publications(records)
-    edge_set = E.distinct_edges(E.publication_edges(pubs))
+    edge_set = E.distinct_edges(E.publication_edges(pubs)).persist(StorageLevel.MEMORY_AND_DISK)
     ranks = R.pagerank(edge_set)
     venues = pubs.select(F.col("venue").alias("dst")).distinct()
     authors = pubs.select(F.explode("authors").alias("src")).distinct()
@@ -278,7 +284,11 @@ def top_authors_per_venue(spark: SparkSession, tables_dir: str, k: int = 3) -> D
     )
     top = top_k_per_group(candidates, ["venue"], [F.desc("rank"), F.asc("author")], k,
                           salt_of=F.col("author"))
-    return top.select("venue", F.col("position").cast("int").alias("position"), "author", "rank")
+    result = materialize(
+        top.select("venue", F.col("position").cast("int").alias("position"), "author", "rank")
+    )
+    edge_set.unpersist()
+    return result
 
 
 def venue_kind_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ def test_status_matches_brute_force(spark, odd_folder, odd_texts):
 @pytest.mark.parametrize("split_bytes", [3000, 65536])
 def test_scan_is_split_invariant(spark, odd_folder, odd_texts, split_bytes):
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
-    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
     try:
         assert_same_rows(_rows(scan_records(spark, odd_folder, RECORD_TAGS)),
                          _expected(odd_texts, RECORD_TAGS))
@@ -160,7 +160,7 @@ def test_golden_records(spark, golden_folder):
 @pytest.mark.parametrize("split_bytes", [7, 33, 200])
 def test_golden_records_any_split(spark, golden_folder, split_bytes):
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
-    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
     try:
         assert_same_rows(_rows(scan_records(spark, golden_folder)),
                          _expected({"golden.xml": GOLDEN_XML}))

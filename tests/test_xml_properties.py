@@ -36,3 +36,26 @@ def test_scan_matches_brute_force(spark, scratch, files, split_bytes):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert_same_rows(got, brute.scan(texts, RECORD_TAGS))
+
+
+# Made-up field lines, including awkward ones.
+LINES = st.lists(st.sampled_from([
+    "<author>A</author>", "<author x=\"1\">B</author>", "<author>C</author>x</author>",
+    "<author></author>", "<author>D", "  <author>E</author>", "<author>F</author>\r",
+    "<authors>G</authors>", "<author>H</author><author>I</author>", "<author>></author>",
+    "<journal>J</journal>", "<journal>K </journal>", "<booktitle>L</booktitle>",
+    "<booktitle>M</booktitle></booktitle>", "<journal>N</booktitle>", "\t<journal>O</journal>",
+    "<editor>P</editor>", "<journalx>Q</journal>", "", "text",
+]), max_size=12)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(LINES, min_size=1, max_size=60))
+def test_field_rules_match_line_rules(spark, bodies):
+    from bibrank.functions.xml_fields import line_authors, line_venue
+    xmls = ["<article>\n" + "\n".join(lines) + "\n</article>" for lines in bodies]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(xmls)], "i int, xml string")
+    got = [(r.i, list(r.a), r.v) for r in df.select(
+        "i", line_authors("xml").alias("a"), line_venue("xml").alias("v")).collect()]
+    want = [(i, brute.authors(x), brute.venue(x)) for i, x in enumerate(xmls)]
+    assert sorted(got) == sorted(want)

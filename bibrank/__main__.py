@@ -19,6 +19,7 @@ from bibrank.sources.xml_scan import PUBLICATION_TAGS, RECORD_TAGS
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, rank the input folder and write the text lines."""
     parser = argparse.ArgumentParser(prog="bibrank", description=__doc__.splitlines()[0])
     parser.add_argument("input", help="folder of .xml or .xml.gz bibliography files")
     parser.add_argument("output", help="new folder for the '(node,rank)' text lines")

@@ -99,6 +99,7 @@ def canonical_text(text: str) -> str:
 
 @F.pandas_udf(StringType())
 def strip_accents_col(values: pd.Series) -> pd.Series:
+    """Accent-stripped form of each string (see :func:`strip_accents_text`)."""
     return values.map(lambda s: None if s is None else strip_accents_text(s))
 
 

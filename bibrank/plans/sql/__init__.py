@@ -12,8 +12,10 @@ from importlib import resources
 
 
 def load_sql(name: str) -> str:
+    """The text of ``<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
+    """Names of all reference SQL files."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

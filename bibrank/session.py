@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint folder (set on the context or in the config)."""
     return bool(spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
                 or spark.conf.get("spark.checkpoint.dir", None))
 

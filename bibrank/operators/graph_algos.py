@@ -50,7 +50,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _same_set(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Equality of two duplicate-free edge sets: equal sizes and nothing of ``a`` missing in ``b``."""
+    return a.count() == b.count() and a.exceptAll(b).isEmpty()
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

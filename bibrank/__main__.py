@@ -1,7 +1,9 @@
 """Command line: rank a folder of XML bibliography files into sorted text lines.
 
-    spark-submit --py-files bibrank.zip -m bibrank INPUT_FOLDER OUTPUT_FOLDER
     python -m bibrank INPUT_FOLDER OUTPUT_FOLDER [--all-tags] [--decode-entities]
+    spark-submit --py-files bibrank.zip run_bibrank.py INPUT_FOLDER OUTPUT_FOLDER
+
+where ``run_bibrank.py`` holds ``from bibrank.__main__ import main; main()``.
 
 The session comes from the environment (``spark-submit`` or the defaults);
 the output folder must not exist.

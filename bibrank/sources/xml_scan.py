@@ -157,14 +157,24 @@ def _split_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_segments(lines: DataFrame) -> DataFrame:
+def labelled_fragments(lines: DataFrame) -> DataFrame:
+    """The fragments of :func:`scan_segments` with offsets and segment labels.
+
+    A caller that reads several results of one scan can persist these and
+    pass them to :func:`scan_segments`, so the per-split window runs once.
+    """
+    return _fragments(lines)
+
+
+def scan_segments(lines: DataFrame, frags: DataFrame | None = None) -> DataFrame:
     """Every record-tag segment of every file, whole, with its file offset.
 
     Columns: ``file_path``, ``rec_offset`` (0-based character offset of the
     start tag's ``<``), ``tag``, ``text`` (from the start tag up to the next
-    start tag or the end of the file) and ``last_in_file``.
+    start tag or the end of the file) and ``last_in_file``.  ``frags`` are
+    :func:`labelled_fragments` of ``lines`` computed by the caller.
     """
-    segs = _segments(_fragments(lines))
+    segs = _segments(frags if frags is not None else _fragments(lines))
     splits = _split_table(lines)
 
     complete = segs.where(F.col("seg") < F.col("split_last")).select(
@@ -233,9 +243,11 @@ def scan_records(spark: SparkSession, folder: str, tags: Sequence[str] = PUBLICA
     return records_from_lines(read_lines(spark, folder, encoding, path_glob), tags)
 
 
-def records_from_lines(lines: DataFrame, tags: Sequence[str] = PUBLICATION_TAGS) -> DataFrame:
-    """As :func:`scan_records`, from already-read lines."""
-    wanted = classify_segments(scan_segments(lines).where(F.col("tag").isin(list(tags))))
+def records_from_lines(lines: DataFrame, tags: Sequence[str] = PUBLICATION_TAGS,
+                       frags: DataFrame | None = None) -> DataFrame:
+    """As :func:`scan_records`, from already-read lines (and optionally their fragments)."""
+    segments = scan_segments(lines, frags).where(F.col("tag").isin(list(tags)))
+    wanted = classify_segments(segments)
     return wanted.where(F.col("status") == "ok").select("file_path", "rec_offset", "tag", "xml")
 
 

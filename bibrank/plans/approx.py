@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bibrank.functions.records import publications
 from bibrank.operators import edges as E
 from bibrank.plans.analytics import ranks_of
+from bibrank.session import materialize
 from bibrank.sources.tables import bib_records
 
 # 2^16 registers: about 0.4% standard error, well inside a 2% bound.
@@ -70,10 +71,11 @@ def approx_top_authors(spark: SparkSession, tables_dir: str, share: float = 0.00
     """Authors holding more than ``share`` of all author occurrences.
 
     Counts come from one map-side combined aggregation, so every estimate
-    is exact; the total is a single scalar.
+    is exact; they are materialised once and the total (a single scalar)
+    is summed from them.
     """
     occ = publications(bib_records(spark, tables_dir)).select(F.explode("authors").alias("author"))
-    counts = occ.groupBy("author").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(occ.groupBy("author").agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") > F.lit(share * total)).select(
         "author", F.col("n").cast("double").alias("occurrences")

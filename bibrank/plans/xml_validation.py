@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibrank.functions.entities import decode_entities_col
+from bibrank.session import materialize
 from bibrank.functions.xml_fields import line_authors, line_venue, record_key
 from bibrank.sources.xml_scan import PUBLICATION_TAGS, RECORD_TAGS, scan_record_status
 
@@ -59,7 +60,9 @@ def record_quarantine(spark: SparkSession, folder: str, clean_dir: str, quaranti
     checked.where(F.col("status") != "ok").select(
         "file_path", "rec_offset", "tag", "status"
     ).write.mode("errorifexists").parquet(quarantine_dir)
-    return checked.select("file_path", "rec_offset", "tag", "status", "issues")
+    result = materialize(checked.select("file_path", "rec_offset", "tag", "status", "issues"))
+    checked.unpersist()
+    return result
 
 
 def scan_report(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:

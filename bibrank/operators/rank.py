@@ -158,7 +158,16 @@ def cached_links(edge_set: DataFrame, by: Sequence[str] = (),
     if hot.isEmpty():
         hot.unpersist()
         return links, None
-    salted = links.repartition(*by, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    # A fixed partition count and a filled cache keep the partitioning
+    # visible to the planner, so the rounds join the links without
+    # re-shuffling them.
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = (
+        links.repartition(partitions, *by, "src", "salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    # Fill the cache now: a materialised cached plan reports its partitioning.
+    salted.count()
     links.unpersist()
     return salted, hot
 

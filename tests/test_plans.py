@@ -37,3 +37,22 @@ def test_edges_aggregate_map_side(spark, sf01):
     plan = _plan(graph.edge_set(spark, sf01))
     # The distinct edge set is combined in every map task before its one shuffle.
     assert plan.count("HashAggregate") >= 2
+
+
+def test_rounds_do_not_reshuffle_cached_links(spark, sf01):
+    from bibrank.operators import rank as R
+    es = graph.edge_set(spark, sf01)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        for hot_links in (R.HOT_LINKS, 50):
+            cached, rounds = R.ranking_chain(es, rounds=2, hot_links=hot_links)
+            plan = _plan(rounds[-1])
+            top = plan.split("InMemoryRelation")[0]
+            scan_line = [line for line in top.splitlines() if "InMemoryTableScan" in line][0]
+            above = top[:top.index(scan_line)].splitlines()[-3:]
+            assert not any("Exchange" in line for line in above), (hot_links, above)
+            R.release(cached, rounds)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

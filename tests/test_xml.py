@@ -245,3 +245,13 @@ def test_scan_decodes_latin1(spark, scratch):
     assert [list(r.a) for r in got] == [["Fö"]]
     offsets = [r.rec_offset for r in scan_records(spark, folder, encoding="ISO-8859-1").collect()]
     assert offsets == [body.index("<article")]
+
+
+def test_rank_all_tags_matches_table_ranking(spark, odd_folder, odd_texts):
+    """Ranking every record type equals ranking its brute-force publication table."""
+    pubs = [(ref.authors(x), ref.venue(x)) for _, _, _, x in _expected(odd_texts, RECORD_TAGS)]
+    table = spark.createDataFrame(pubs, "authors array<string>, venue string")
+    want = xml_jobs.rank_publications(table).collect()
+    got = xml_jobs.rank_xml_folder(spark, odd_folder, tags=RECORD_TAGS).collect()
+    assert_same_rows(got, want)
+    assert len(got) > len(xml_jobs.rank_xml_folder(spark, odd_folder).collect())

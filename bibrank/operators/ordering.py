@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 from bibrank.session import materialize
 
 
-def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Rows of ``df`` in ``order`` with a 1-based ``name`` column, returned in that order.
+def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
+                         sorted_output: bool = True) -> DataFrame:
+    """Rows of ``df`` in ``order`` with a 1-based ``name`` column.
 
     ``order`` must be a total order (end it with a unique column) so that the
     numbering is deterministic.  Runs eagerly: the numbered rows are
-    materialised and the intermediate cache released before returning.
+    materialised and the intermediate cache released before returning.  The
+    rows are returned in ``order`` unless ``sorted_output`` is false (for
+    callers that only need the numbers, such as dense ids).
     """
     tagged = (
         df.orderBy(*order)
@@ -50,7 +53,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     ).drop("_part", "_local", "_offset")
     result = materialize(numbered)
     tagged.unpersist()
-    return result.orderBy(name)
+    return result.orderBy(name) if sorted_output else result
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

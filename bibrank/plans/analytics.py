@@ -257,7 +257,8 @@ def ranks_by_node_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     role = (F.when((F.col("is_author") == 1) & (F.col("is_venue") == 1), "both")
             .when(F.col("is_author") == 1, "author").otherwise("venue"))
     tagged = ranks.join(roles, "node", "left").select("node", role.alias("role"), "rank")
-    numbered = with_global_position(tagged, [F.asc("role"), F.desc("rank"), F.asc("node")], "_g")
+    numbered = with_global_position(tagged, [F.asc("role"), F.desc("rank"), F.asc("node")], "_g",
+                                    sorted_output=False)
     starts = numbered.groupBy("role").agg(F.min("_g").alias("_start"))
     return numbered.join(F.broadcast(starts), "role").select(
         "node", "role", "rank", (F.col("_g") - F.col("_start") + 1).alias("position")

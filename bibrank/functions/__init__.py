@@ -1,0 +1 @@
+"""Column expressions: publication columns, XML field rules and name cleaning."""

@@ -1,0 +1 @@
+"""DataFrame operators: edges, the ranking rounds, ordering and graph algorithms."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with idempotent per-micro-batch commits."""

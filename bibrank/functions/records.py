@@ -31,7 +31,9 @@ def spread(df: DataFrame) -> DataFrame:
     scan is the heavy step.  A large corpus already scans in thousands of
     splits and is left alone; a single small file (one Parquet row group)
     would otherwise put the whole expansion into one task.  Only the pruned
-    publication columns cross this shuffle, never the edges.
+    publication columns cross this shuffle, never the edges.  Meant for
+    plans that start at a scan: asking a plan with a shuffle for its
+    partition count makes adaptive execution run that shuffle first.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
@@ -39,15 +41,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def publications(records: DataFrame, *keep: str) -> DataFrame:
+def publications(records: DataFrame, *keep: str, scanned: bool = True) -> DataFrame:
     """One row per record: ``authors`` (non-null, in order) and ``venue``.
 
     Columns named in ``keep`` (such as ``rec_key`` or ``year``) are carried
     along; every other column is pruned so the Parquet scan reads only what
-    the graph needs.
+    the graph needs.  ``scanned=False`` marks records that come out of a
+    shuffle (already spread), which skips :func:`spread`.
     """
-    return spread(records.select(
+    pubs = records.select(
         *keep,
         present_authors("authors").alias("authors"),
         venue_of().alias("venue"),
-    ))
+    )
+    return spread(pubs) if scanned else pubs

@@ -41,9 +41,9 @@ def is_late(ingest_ts: str = "ingest_ts", mdate: str = "mdate") -> F.Column:
     return F.unix_micros(F.col(ingest_ts)) >= limit
 
 
-def ranks_of(records: DataFrame) -> DataFrame:
+def ranks_of(records: DataFrame, scanned: bool = True) -> DataFrame:
     """The five-round ranking of a set of record rows."""
-    return R.pagerank(E.distinct_edges(E.publication_edges(publications(records))))
+    return R.pagerank(E.distinct_edges(E.publication_edges(publications(records, scanned=scanned))))
 
 
 # ---------------------------------------------------------------- versions
@@ -76,7 +76,7 @@ def write_keyed_table(df: DataFrame, path: str, key: str = "rec_key") -> DataFra
 
 def pagerank_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranking over the newest version of every record only."""
-    return ranks_of(latest_record_versions(spark, tables_dir))
+    return ranks_of(latest_record_versions(spark, tables_dir), scanned=False)
 
 
 def record_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

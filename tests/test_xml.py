@@ -255,3 +255,17 @@ def test_rank_all_tags_matches_table_ranking(spark, odd_folder, odd_texts):
     got = xml_jobs.rank_xml_folder(spark, odd_folder, tags=RECORD_TAGS).collect()
     assert_same_rows(got, want)
     assert len(got) > len(xml_jobs.rank_xml_folder(spark, odd_folder).collect())
+
+
+def test_command_line_ranks_a_folder(spark, golden_folder, scratch):
+    from bibrank.__main__ import main
+    out = os.path.join(scratch, "cli-ranks")
+    main([golden_folder, out])
+    lines = []
+    for part in sorted(p for p in os.listdir(out) if p.startswith("part-")):
+        with open(os.path.join(out, part), encoding="utf-8") as handle:
+            lines += [line.rstrip("\n") for line in handle]
+    assert len(lines) == 10
+    assert lines[0] == "(A,0.4355402787824717)"
+    main([golden_folder, os.path.join(scratch, "cli-all"), "--all-tags", "--rounds", "1"])
+    assert os.path.exists(os.path.join(scratch, "cli-all", "_SUCCESS"))

@@ -4,7 +4,8 @@ Connected components use the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 each round is a min-aggregation and a join, and the number of rounds grows
 with log^2 of the node count rather than with the graph's diameter.  The
-edge set is materialised between rounds so lineage stays short.
+edge set is materialised between rounds so lineage stays short.  The rounds
+end when every component has become a star around its smallest node.
 
 Triangles are counted without enumerating pairs of neighbours: every edge
 is oriented from the endpoint with the smaller (degree, name) to the larger
@@ -21,8 +22,6 @@ from pyspark.sql import functions as F
 
 from bibrank.session import materialize
 
-MAX_STAR_ROUNDS = 100
-
 
 def undirected_links(pairs: DataFrame) -> DataFrame:
     """Distinct ``(u, v)`` with ``u > v`` from any pairs of different nodes."""
@@ -49,9 +48,12 @@ def _small_star(links: DataFrame) -> DataFrame:
     return to_min.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
 
 
-def _same_set(a: DataFrame, b: DataFrame) -> bool:
-    """Equality of two duplicate-free edge sets: equal sizes and nothing of ``a`` missing in ``b``."""
-    return a.count() == b.count() and a.exceptAll(b).isEmpty()
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node points to one root only and no root points any further."""
+    parents = links.groupBy("u").agg(F.min("v").alias("low"), F.max("v").alias("high"))
+    split = parents.where("low <> high").select("u")
+    chained = links.select("v").distinct().join(parents.select(F.col("u").alias("v")), "v", "left_semi")
+    return split.unionByName(chained.select(F.col("v").alias("u"))).isEmpty()
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -61,16 +63,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``u > v``.  A node without links is its own component.
     """
     current = materialize(links)
-    for _ in range(MAX_STAR_ROUNDS):
-        large = materialize(_large_star(current))
-        changed = not _same_set(large, current)
-        current.unpersist()
-        current = materialize(_small_star(large))
-        large.unpersist()
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    while not _all_stars(current):
+        previous, current = current, materialize(_small_star(_large_star(current)))
+        previous.unpersist()
     roots = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
     return nodes.join(roots, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")

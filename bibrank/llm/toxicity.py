@@ -238,6 +238,17 @@ def toxic_passages(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double, predicted int, passages {PASSAGES}")
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``documents`` without those predicted to be toxic; columns and repeated rows stay as they are."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            evidence = [model.evidence([s[2] for s in segments], n) for n, segments, _, _ in _document_passages(batch.column("__text"), model)]
+            clean = pa.array(model.probability(np.array(evidence, float)) < 0.5, pa.bool_())
+            yield batch.filter(clean).select(list(range(batch.num_columns - 1)))
+
+    return documents.withColumn("__text", F.col("text")).mapInArrow(keep, documents.schema)
+
+
 def held_out(modulus: int, remainder: int) -> F.Column:
     """Whether ``doc_id`` falls in the part of the ids that is kept from training."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % modulus == remainder, F.lit(False))

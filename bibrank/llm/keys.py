@@ -28,3 +28,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+
+
+def keep_batches_small(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """Let Spark hand at most ``rows`` rows at once to Python, so long texts stay within a worker's memory.
+
+    Sets the session's ``spark.sql.execution.arrow.maxRecordsPerBatch`` unless it is lower already.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(name)) <= rows:
+        df.sparkSession.conf.set(name, str(rows))
+    return df

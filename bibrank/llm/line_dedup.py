@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from bibrank.llm.keys import row_key
+from bibrank.llm.keys import keep_batches_small, row_key
 from bibrank.sources.tables import read_table
 
 MIN_LINE_WORDS = 5
@@ -116,7 +116,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     The first document is the one with the smallest id; rows without an id come last.
     """
-    keyed = documents.select("doc_id", "text", row_key().alias("key"))
+    keyed = keep_batches_small(documents).select("doc_id", "text", row_key().alias("key"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
     ids = keyed.select("key", order.alias("at")).dropDuplicates(["key"])
     lines = keyed.select("key", "text").mapInArrow(_document_lines, "key long, line long, place int, words int").dropDuplicates()

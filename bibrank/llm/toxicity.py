@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibrank.llm.keys import keep_batches_small
 from bibrank.llm.tokens import Words, hash_words
 from bibrank.sources.tables import read_table
 
@@ -165,7 +166,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_documents).dropDuplicates(["doc_id"])
     )
-    training = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id").select("text", "toxic").dropDuplicates().persist()
+    training = keep_batches_small(documents).select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id").select("text", "toxic").dropDuplicates().persist()
     sizes = {r["toxic"]: r["count"] for r in training.groupBy("toxic").count().collect()}
     toxic_docs, clean_docs = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic_docs or not clean_docs:
@@ -235,7 +236,7 @@ def toxic_passages(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                                    "predicted": (p >= 0.5).astype(np.int32), "passages": pa.array(passages, kind)})
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double, predicted int, passages {PASSAGES}")
+    return keep_batches_small(documents).select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double, predicted int, passages {PASSAGES}")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -246,7 +247,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             clean = pa.array(model.probability(np.array(evidence, float)) < 0.5, pa.bool_())
             yield batch.filter(clean).select(list(range(batch.num_columns - 1)))
 
-    return documents.withColumn("__text", F.col("text")).mapInArrow(keep, documents.schema)
+    return keep_batches_small(documents).withColumn("__text", F.col("text")).mapInArrow(keep, documents.schema)
 
 
 def held_out(modulus: int, remainder: int) -> F.Column:

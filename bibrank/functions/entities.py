@@ -38,8 +38,9 @@ def _entity_map() -> Column:
     )
 
 _NAMED = r"^&([A-Za-z][A-Za-z0-9]*);"
-_DECIMAL = r"^&#([0-9]{1,8});"
-_HEX = r"^&#[xX]([0-9A-Fa-f]{1,7});"
+# Leading zeros are allowed in any number; longer numbers name no character.
+_DECIMAL = r"^&#0*([0-9]{1,8});"
+_HEX = r"^&#[xX]0*([0-9A-Fa-f]{1,7});"
 
 
 def _code_point_char(cp: Column) -> Column:
@@ -57,11 +58,7 @@ def _decode_piece(piece: Column) -> Column:
     dec_char = F.when(dec != "", _code_point_char(dec.cast("long")))
     hex_char = F.when(hexa != "", _code_point_char(F.conv(hexa, 16, 10).cast("long")))
     # Length of the reference that was matched, to cut it off the piece.
-    ref_len = (
-        F.when(named_char.isNotNull(), F.length(name) + 2)
-        .when(dec_char.isNotNull(), F.length(dec) + 3)
-        .when(hex_char.isNotNull(), F.length(hexa) + 4)
-    )
+    ref_len = F.length(F.regexp_extract(piece, r"^&[^;]*;", 0))
     decoded = F.coalesce(named_char, dec_char, hex_char)
     return F.when(
         decoded.isNotNull(),

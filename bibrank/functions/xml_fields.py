@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 AUTHOR_LINE = r"(?md)^<author[^>\n]*>(.*)</author>"
 # One venue candidate per unindented journal or booktitle line.
 VENUE_LINE = r"(?md)^<(journal|booktitle)[^>\n]*>(.*)</\1>"
-# The key attribute of a record's start tag.
-START_TAG_KEY = r"^<[^>]*?\skey\s*=\s*\"([^\"]*)\""
-START_TAG_HAS_KEY = r"^<[^>]*?\skey\s*=\s*\""
+# An attribute of a record's start tag, in either kind of quotes.
+START_TAG_ATTRIBUTE = r"(?s)^<[^>]*?\s{name}\s*=\s*([\"'])(.*?)\1"
 
 
 def line_authors(xml: str | Column = "xml") -> Column:
@@ -40,4 +39,10 @@ def line_venue(xml: str | Column = "xml") -> Column:
 def record_key(xml: str | Column = "xml") -> Column:
     """The start tag's ``key`` attribute, null when it has none."""
     col = F.col(xml) if isinstance(xml, str) else xml
-    return F.when(col.rlike(START_TAG_HAS_KEY), F.regexp_extract(col, START_TAG_KEY, 1))
+    return start_tag_attribute(col, "key")
+
+
+def start_tag_attribute(xml: Column, name: str) -> Column:
+    """The value of an attribute of the record's start tag, null when it has none."""
+    pattern = START_TAG_ATTRIBUTE.replace("{name}", name)
+    return F.when(xml.rlike(pattern), F.regexp_extract(xml, pattern, 2))

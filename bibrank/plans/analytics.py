@@ -116,7 +116,7 @@ def _loose(value) -> F.Column:
 def unknown_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Venue strings missing from the catalog, with their unique loose match.
 
-    The catalog has a fixed size, so it is broadcast; the record side is
+    Spark broadcasts the catalog if it is small; the record side is
     aggregated per venue string (map-side combined) before any join.
     """
     records = bib_records(spark, tables_dir)
@@ -126,12 +126,12 @@ def unknown_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("venue").isNotNull())
         .groupBy("venue").agg(F.count(F.lit(1)).alias("records"))
     )
-    unknown = venues.join(F.broadcast(catalog), venues.venue == catalog.venue_name, "left_anti")
+    unknown = venues.join(catalog, venues.venue == catalog.venue_name, "left_anti")
     loose_catalog = catalog.groupBy(_loose(F.col("venue_name")).alias("loose")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("venue_name").alias("_name")
     )
     return unknown.withColumn("loose", _loose(F.col("venue"))).join(
-        F.broadcast(loose_catalog), "loose", "left"
+        loose_catalog, "loose", "left"
     ).select(
         "venue", "records",
         F.when(F.col("_n") == 1, F.col("_name")).alias("close_match"),
@@ -300,7 +300,7 @@ def venue_kind_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ranks = ranks_of(bib_records(spark, tables_dir))
     catalog = venue_catalog(spark, tables_dir).select("venue_id", "venue_name", "venue_kind")
-    ranked = ranks.join(F.broadcast(catalog), ranks.node == catalog.venue_name).select(
+    ranked = ranks.join(catalog, ranks.node == catalog.venue_name).select(
         "venue_id", "venue_name", "venue_kind", "rank"
     )
     in_kind = Window.partitionBy("venue_kind").orderBy(F.desc("rank"), F.asc("venue_name"))
@@ -389,7 +389,7 @@ def venue_series_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ranks = ranks_of(bib_records(spark, tables_dir))
     catalog = venue_catalog(spark, tables_dir).select("venue_name", "series_key")
-    ranked = ranks.join(F.broadcast(catalog), ranks.node == catalog.venue_name)
+    ranked = ranks.join(catalog, ranks.node == catalog.venue_name)
     return ranked.groupBy("series_key").agg(
         F.count(F.lit(1)).alias("venues"),
         F.sum("rank").alias("rank_sum"),

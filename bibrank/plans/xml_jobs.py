@@ -20,7 +20,7 @@ from bibrank.functions.records import spread
 from bibrank.functions.xml_fields import line_authors, line_venue, record_key
 from bibrank.operators import edges as E
 from bibrank.operators import rank as R
-from bibrank.sources.rank_text import read_rank_text, write_rank_text
+from bibrank.sources.rank_text import write_rank_text
 from bibrank.session import materialize
 from bibrank.sources.xml_scan import (
     PUBLICATION_TAGS,
@@ -81,8 +81,8 @@ def bibliography_pagerank(spark: SparkSession, input_folder: str, output_folder:
                           encoding: str = "UTF-8") -> DataFrame:
     """XML folder in, sorted ``(node,rank)`` text lines out.
 
-    Fails if ``output_folder`` exists.  Returns the written lines read back
-    as ``(node, rank)``.
+    Fails if ``output_folder`` exists.  Returns the ranks as ``(node, rank)``.
     """
-    write_rank_text(rank_xml_folder(spark, input_folder, tags, decode, encoding), output_folder)
-    return read_rank_text(spark, output_folder).select("node", "rank")
+    ranks = materialize(rank_xml_folder(spark, input_folder, tags, decode, encoding).select("node", "rank"))
+    write_rank_text(ranks, output_folder)
+    return ranks

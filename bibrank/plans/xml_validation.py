@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bibrank.functions.entities import decode_entities_col
 from bibrank.session import materialize
-from bibrank.functions.xml_fields import line_authors, line_venue, record_key
+from bibrank.functions.xml_fields import line_authors, line_venue, record_key, start_tag_attribute
 from bibrank.sources.xml_scan import PUBLICATION_TAGS, RECORD_TAGS, scan_record_status
 
 # A field line (author, journal, booktitle) that lacks its own end tag.
@@ -78,7 +78,8 @@ def scan_report(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> Da
 
 
 def _children(xml: Column, name: str) -> Column:
-    return F.regexp_extract_all(xml, F.lit(rf"(?s)<{name}(?:\s[^>]*)?>(.*?)</{name}>"), 1)
+    """The content of every child of that name; empty for a self-closing one."""
+    return F.regexp_extract_all(xml, F.lit(rf"(?s)<{name}(?:\s[^>]*)?(?:/>|(?<!/)>(.*?)</{name}>)"), 1)
 
 
 def _text_content(raw: Column) -> Column:
@@ -91,11 +92,6 @@ def _last_child(xml: Column, name: str) -> Column:
     return _text_content(F.try_element_at(_children(xml, name), F.lit(-1)))
 
 
-def _attribute(xml: Column, name: str) -> Column:
-    pattern = rf"^<[^>]*?\s{name}\s*=\s*\"([^\"]*)\""
-    return F.when(xml.rlike(pattern), F.regexp_extract(xml, pattern, 1))
-
-
 def structured_articles(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """Kept article records as typed columns (fields parsed as elements).
 
@@ -104,10 +100,10 @@ def structured_articles(spark: SparkSession, folder: str, encoding: str = "UTF-8
     """
     status = scan_record_status(spark, folder, ("article",), encoding)
     xml = F.col("xml")
-    mdate_text = _attribute(xml, "mdate")
+    mdate_text = start_tag_attribute(xml, "mdate")
     return status.where(F.col("status") == "ok").select(
         "file_path", "rec_offset",
-        _attribute(xml, "key").alias("rec_key"),
+        start_tag_attribute(xml, "key").alias("rec_key"),
         F.when(mdate_text.rlike(r"^\d{4}-\d{2}-\d{2}$"), mdate_text.try_cast("date")).alias("mdate"),
         F.transform(_children(xml, "author"), _text_content).alias("authors"),
         _last_child(xml, "title").alias("title"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bibrank.operators.ordering import with_global_position
 
-_LINE = r"^\((.*),([^,]*)\)$"
+_LINE = r"(?s)^\((.*),([^,]*)\)\z"
 
 
 def rank_lines(ranks: DataFrame) -> DataFrame:
@@ -30,8 +30,11 @@ def write_rank_text(ranks: DataFrame, path: str) -> None:
 
 
 def read_rank_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines read back in file-name order: ``line_no, node, rank``."""
-    lines = spark.read.text(path).select(
+    """Lines read back in file-name order: ``line_no, node, rank``.
+
+    Only a line feed ends a line, so names may hold any other character.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_lid"),

@@ -28,6 +28,7 @@ How the scan works, all with DataFrame operations:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -51,11 +52,11 @@ _LEADING_START = rf"^<({_TAG_ALTERNATION})(?:[\s>]|$)"
 
 
 def qualified_root(spark: SparkSession, folder: str) -> str:
-    """The folder as the file system names it, as in ``_metadata.file_path``."""
+    """The folder's address, percent-encoded as in ``_metadata.file_path``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toString().rstrip("/")
+    return re.sub(r"^file:/+", "file:/", fs.makeQualified(path).toUri().toString()).rstrip("/")
 
 
 def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8",
@@ -67,6 +68,8 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8",
     and ``value`` (decoded with ``encoding``; a trailing CR is kept).  With
     ``files``, only those files (below ``folder``) are read.
     """
+    if encoding.upper().startswith(("UTF-16", "UTF-32", "UTF16", "UTF32")):
+        raise ValueError(f"{encoding} is not supported: lines are cut at single newline bytes")
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
@@ -75,10 +78,11 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8",
     value = F.col("value")
     if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8"):
         value = F.decode(F.col("value").cast("binary"), encoding)
+    source = F.regexp_replace("_metadata.file_path", "^file:/+", "file:/")
     return raw.select(
-        F.when(F.col("_metadata.file_path").startswith(root),
-               F.substring(F.col("_metadata.file_path"), len(root) + 1, 1 << 30))
-        .otherwise(F.col("_metadata.file_path")).alias("file_path"),
+        # A plus sign stands for itself in a path.
+        F.url_decode(F.replace(
+            F.when(source.startswith(root), F.substring(source, len(root) + 1, 1 << 30)).otherwise(source), F.lit("+"), F.lit("%2B"))).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("lid"),
         value.alias("value"),

@@ -43,7 +43,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(key, item_ids)``: documents that hold 13 words of a benchmark item, up to two of them replaced.
 
     Items under 13 words are too short to tell and match nothing; so do null
-    and empty texts on either side.
+    and empty texts on either side.  Where a document ends within a stretch, the
+    words beyond its end count as replaced.
     """
     items = written(benchmark.select("item_id", word_codes("text").alias("item")).where(F.size("item") >= WINDOW).distinct(), "benchmark-items")
     item_seeds = broadcast_if_small(

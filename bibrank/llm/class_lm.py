@@ -139,13 +139,13 @@ def fit_classes(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     rows = keep_batches_small(texts).select("text")
     counted = written(rows.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n_tokens, n_words = counted.agg(F.sum("n"), F.count(F.lit(1))).first()
-    frequent = counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    ranked, counts = frequent.word.to_numpy(np.int64).view(np.uint64), frequent.n.to_numpy(float)
+    frequent = counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    ranked, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy().astype(float)
     clustered = np.sort(np.unique(np.append(ranked[:CLUSTERED_WORDS], END)))
     size = len(clustered) + 1
-    found = rows.mapInArrow(lambda b: _count_pairs(clustered, b), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.mapInArrow(lambda b: _count_pairs(clustered, b), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(size * size)
-    pairs[found.pair.to_numpy(np.int64)] = found.n.to_numpy(float)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     pairs = pairs.reshape(size, size)
     by_use = np.argsort(-pairs.sum(0)[:-1], kind="stable")
     classes = np.full(size, CLASSES)

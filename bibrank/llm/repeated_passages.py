@@ -78,9 +78,9 @@ def _phrase_filter(phrases: DataFrame) -> np.ndarray:
     repeated = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     slot = F.col("phrase").bitwiseAND(F.lit(FILTER_BITS - 1))
     filled = repeated.select(F.shiftright(slot, 6).alias("at"), F.expr(f"shiftleft(1L, int((phrase & {FILTER_BITS - 1}L) & 63L))").alias("bit"))
-    rows = filled.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+    rows = filled.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bits
 
 

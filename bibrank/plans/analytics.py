@@ -396,3 +396,43 @@ def venue_series_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("rank").alias("best_rank"),
     )
 
+
+def author_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rank of every author as the bibliography stood at the end of each publication year.
+
+    An edge belongs to the graph of its first year and to all later ones; the
+    graphs are ranked side by side in one job.  The years that occur are the
+    only thing collected.
+    """
+    pubs = publications(bib_records(spark, tables_dir).where(F.col("year").isNotNull()), "year")
+    years = pubs.agg(F.array_sort(F.collect_set("year"))).first()[0]
+    later = F.filter(F.array(*map(F.lit, years)).cast("array<int>"), lambda y: y >= F.col("first_year"))
+    first = E.publication_edges(pubs, "year").groupBy("src", "dst").agg(F.min("year").alias("first_year"))
+    ranks = R.pagerank(first.select(F.explode(later).alias("year"), "src", "dst"), by=("year",))
+    authors = pubs.select("year", F.explode("authors").alias("node")).groupBy("node").agg(F.min("year").alias("first_year"))
+    return ranks.join(authors, "node").where(F.col("year") >= F.col("first_year")).select(
+        "year", F.col("node").alias("author"), "rank")
+
+
+def related_venues(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every venue the ``k`` venues whose authors overlap most with its own (Jaccard similarity).
+
+    Shared authors are counted per pair of venues before the shuffle; there
+    are far fewer such pairs than authors' venue lists.
+    """
+    venues = bib_records(spark, tables_dir).select(
+        F.coalesce("journal", "booktitle").alias("venue"), F.explode(present_authors("authors")).alias("author")
+    ).where(F.col("venue").isNotNull()).distinct()
+    sizes = venues.groupBy("venue").agg(F.count(F.lit(1)).alias("size"))
+    lists = venues.groupBy("author").agg(F.collect_list("venue").alias("venues")).where(F.size("venues") > 1)
+    pairs = (
+        lists.select("venues", F.explode("venues").alias("venue"))
+        .select("venue", F.explode(F.filter("venues", lambda w: w != F.col("venue"))).alias("related"))
+        .groupBy("venue", "related").agg(F.count(F.lit(1)).alias("shared"))
+    )
+    scored = (
+        pairs.join(sizes, "venue").join(sizes.select(F.col("venue").alias("related"), F.col("size").alias("related_size")), "related")
+        .select("venue", "related", "shared", (F.col("shared") / (F.col("size") + F.col("related_size") - F.col("shared"))).alias("similarity"))
+    )
+    top = top_k_per_group(scored, ["venue"], [F.desc("similarity"), F.asc("related")], k, salt_of=F.col("related"))
+    return top.select("venue", "related", F.col("position").cast("int").alias("position"), "shared", "similarity")

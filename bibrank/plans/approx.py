@@ -2,18 +2,20 @@
 
 The distinct counts are HyperLogLog sketches (mergeable, so every map task
 sketches its share and only the sketches are shuffled); quantiles use
-Spark's approximate percentile summary.
+Spark's approximate percentile summary, and frequent authors come from its
+frequent-items sketch.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibrank.functions.records import publications
 from bibrank.operators import edges as E
 from bibrank.plans.analytics import ranks_of
-from bibrank.session import materialize
 from bibrank.sources.tables import bib_records
 
 # 2^16 registers: about 0.4% standard error, well inside a 2% bound.
@@ -70,13 +72,16 @@ def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_authors(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
     """Authors holding more than ``share`` of all author occurrences.
 
-    Counts come from one map-side combined aggregation, so every estimate
-    is exact; they are materialised once and the total (a single scalar)
-    is summed from them.
+    One pass keeps a frequent-items sketch of fixed size per task.  It tracks
+    ``100 / share`` authors, which keeps an estimate within 3 % of the share
+    that it is compared with; the cut lies 5 % below that share, so no author
+    above it is missed and none below nine tenths of it is returned.
     """
     occ = publications(bib_records(spark, tables_dir)).select(F.explode("authors").alias("author"))
-    counts = materialize(occ.groupBy("author").agg(F.count(F.lit(1)).alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") > F.lit(share * total)).select(
-        "author", F.col("n").cast("double").alias("occurrences")
+    top = occ.where("author IS NOT NULL").agg(
+        F.expr(f"approx_top_k(author, {ceil(1.2 / share)}, {ceil(100 / share)})").alias("top"),
+        F.count(F.lit(1)).alias("total"),
     )
+    return top.select("total", F.inline("top").alias("author", "n")).where(
+        F.col("n") > 0.95 * share * F.col("total")
+    ).select("author", F.col("n").cast("double").alias("occurrences"))

@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibrank.session import materialize
+from bibrank.session import discard, materialize
 
 
 def undirected_links(pairs: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     current = materialize(links)
     while not _all_stars(current):
         previous, current = current, materialize(_small_star(_large_star(current)))
-        previous.unpersist()
+        discard(previous)
     roots = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
     return nodes.join(roots, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")

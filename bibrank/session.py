@@ -35,6 +35,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def discard(df: DataFrame) -> None:
+    """Give back what :func:`materialize` stored for ``df``, which must not be read again."""
+    df.unpersist()
+    plan = df._jdf.queryExecution().logical()
+    if plan.getClass().getSimpleName() != "LogicalRDD":
+        return
+    stored = plan.rdd().getCheckpointFile()
+    if stored.isDefined():
+        jvm = df.sparkSession.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(stored.get())
+        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 

@@ -16,6 +16,7 @@ from bibrank.operators.graph_algos import connected_components
 from bibrank.plans.iterative import pagerank_resumable
 from bibrank.plans.link_prediction import score_pairs
 from bibrank.plans.xml_validation import structured_articles
+from bibrank.session import checkpoint_root, discard, materialize
 from bibrank.sources.rank_text import read_rank_text, write_rank_text
 from bibrank.sources.xml_scan import scan_records
 from bibrank.streaming.jobs import ingested_publications, start_xml_folder_ingest
@@ -98,3 +99,15 @@ def test_scores_of_supplied_pairs(spark, sf001):
     pairs = spark.createDataFrame([("x", "y"), ("y", "x"), ("x", "x")], "author_a string, author_b string")
     rows = score_pairs(records, pairs).collect()
     assert [(r.author_a, r.author_b) for r in rows] == [("x", "y")] and 0 <= rows[0].score <= 1
+
+
+def test_discarded_rows_leave_the_checkpoint_folder(spark):
+    def stored():
+        return {path for path, _, files in os.walk(checkpoint_root(spark).removeprefix("file:")) if files}
+
+    before = stored()
+    kept, dropped = materialize(spark.range(5)), materialize(spark.range(7))
+    assert len(stored() - before) == 2
+    discard(dropped)
+    assert len(stored() - before) == 1 and kept.count() == 5
+    discard(spark.range(3))

@@ -74,6 +74,24 @@ def test_near_copies_equal_brute_force(documents):
     assert kept == {i for i, c in want.items() if i == c} | {None}
 
 
+def test_texts_edited_from_one_base_are_one_class(spark, monkeypatch):
+    # Made-up texts: each variant resembles the base, but not the other variants.
+    monkeypatch.setattr(ngram_join, "PART_TEXTS", 150)
+    base, rows = prose(40, 600), []
+    for i in range(400):
+        at = random.Random(i).sample(range(0, 600, 6), 10)
+        rows.append((i, " ".join(f"v{i}" if j in at else w for j, w in enumerate(base))))
+    assert jaccard(rows[0][1], rows[1][1]) < 0.8 <= jaccard(" ".join(base), rows[0][1])
+    docs = spark.createDataFrame([*rows, (400, " ".join(base))], "doc_id long, text string")
+    assert [r.doc_id for r in ngram_join.drop_near_copies(docs).collect()] == [0]
+
+
+def test_common_counts_equal_intersections():
+    sets = [np.unique(np.random.default_rng(i).integers(0, 9000, 3000 * (i % 3))).astype(np.uint64) for i in range(12)]
+    for left, right in ((sets, sets), (sets[:5], sets[5:])):
+        assert ngram_join.common_counts(left, right).tolist() == [[np.intersect1d(a, b).size for b in right] for a in left]
+
+
 def test_bayesian_pruning_keeps_pairs_at_the_threshold():
     least = ngram_join.least_matches()
     assert least == sorted(least) and all(need < 0.8 * 8 * (i + 1) for i, need in enumerate(least))

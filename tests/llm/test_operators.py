@@ -106,6 +106,14 @@ def test_line_blocks_go_from_the_later_document(spark):
     assert line_dedup.longest_increasing([3, 1, 2, 5, 4]) == [1, 2, 4]
 
 
+def test_short_and_unspaced_lines_go_with_their_block(spark):
+    verse = "\n".join(["A list", "", *(" ".join(prose(i, 3)) for i in range(5)), " ".join(prose(60, 12)), "The end"])
+    chinese = "春眠不觉晓处处闻啼鸟\n夜来风雨声花落知多少"
+    rows = [(1, verse), (2, verse), (3, f"\n{verse}\nmore\n"), (4, chinese), (5, f"{chinese}\n新"), (6, "A list\nof mine")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(map(tuple, got.collect())) == {1: verse, 2: "", 3: "\nmore\n", 4: chinese, 5: "新", 6: "A list\nof mine"}
+
+
 def test_decontamination_tolerates_two_replaced_words(spark):
     item = prose(9, 30)
     part = item[5:18]

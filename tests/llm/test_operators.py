@@ -114,6 +114,13 @@ def test_short_and_unspaced_lines_go_with_their_block(spark):
     assert dict(map(tuple, got.collect())) == {1: verse, 2: "", 3: "\nmore\n", 4: chinese, 5: "新", 6: "A list\nof mine"}
 
 
+def test_blocks_go_whose_lines_have_other_first_documents(spark):
+    a, b, c = (" ".join(prose(70 + i, 6)) for i in range(3))
+    rows = [(1, a), (2, f"x\n{b}"), (3, f"{c}\ny"), (4, f"{a}\n{b}\n{c}"), (5, f"new\n{a}\n{b}\n{c}\nend")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(map(tuple, got.collect())) == {**dict(rows), 5: "new\nend"}
+
+
 def test_decontamination_tolerates_two_replaced_words(spark):
     item = prose(9, 30)
     part = item[5:18]

@@ -5,7 +5,9 @@ a rotation keeps that distance.  Cut into blocks, at least one block must hold
 no more than its proportional share of it.  So each block is joined by range
 on its own: a grid over its first coordinates brings together all vectors
 that may lie within the share, the block distance is checked there, and the
-union of all blocks' pairs is verified on the whole vectors.
+union of all blocks' pairs is verified on the whole vectors.  Crowded cells are
+dealt into parts, and each pair of parts is compared in a group of its own, so
+no task has to hold a whole cluster or all of its pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibrank.llm.keys import written
+from bibrank.llm.keys import broadcast_if_small, written
 from bibrank.operators.graph_algos import connected_components
 from bibrank.sources.tables import read_table
 
@@ -27,6 +29,8 @@ BLOCK_DIMENSIONS = 8
 GRID_DIMENSIONS = 3
 #: Block distances compared at once.
 CHUNK = 1 << 20
+#: Vectors at home, and visitors, that one group compares on average at most.
+PART_VECTORS = 2000
 
 
 def _rotation(size: int) -> np.ndarray:
@@ -77,6 +81,21 @@ def _reach(min_cosine: float, size: int) -> float:
     return float(np.sqrt((2 - 2 * min_cosine) / -(-size // BLOCK_DIMENSIONS)) * (1 + 1e-6) + 1e-9)
 
 
+def in_parts(rows: DataFrame) -> DataFrame:
+    """Grid rows with ``home_part`` and ``visitor_part``; each visitor of a cell meets each vector at home there in one group."""
+    n_parts = lambda at_home: F.greatest(F.lit(1).cast("long"), F.ceil(F.count_if(at_home) / PART_VECTORS))
+    crowded = written(rows.groupBy("cell").agg(n_parts(F.col("home")).alias("home_parts"), n_parts(~F.col("home")).alias("visitor_parts"))
+                      .where("home_parts > 1 OR visitor_parts > 1"), "crowded-cells")
+    dealt = rows.join(broadcast_if_small(crowded), "cell", "left")
+    own = lambda n: F.array(F.pmod(F.xxhash64("node"), F.coalesce(n, F.lit(1))))
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.coalesce(n, F.lit(1)) - 1)
+    return (
+        dealt.withColumn("home_part", F.explode(F.when(F.col("home"), own("home_parts")).otherwise(every("home_parts"))))
+        .withColumn("visitor_part", F.explode(F.when(F.col("home"), every("visitor_parts")).otherwise(own("visitor_parts"))))
+        .drop("home_parts", "visitor_parts")
+    )
+
+
 def _close_blocks(min_cosine: float, size: int, table: pa.Table) -> pa.Table:
     home = np.asarray(table.column("home"))
     nodes = np.asarray(table.column("node"))
@@ -123,9 +142,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     found = None
     for size in lengths:
         same = grid.where(F.col("size") == size).select("node", "vector")
+        cells = same.mapInArrow(lambda b: _grid_rows(min_cosine, b), "cell long, node long, home boolean, block binary")
         near = (
-            same.mapInArrow(lambda b: _grid_rows(min_cosine, b), "cell long, node long, home boolean, block binary")
-            .groupBy("cell").applyInArrow(_close_in_cell(min_cosine, size), "u long, v long")
+            in_parts(cells).groupBy("cell", "home_part", "visitor_part").applyInArrow(_close_in_cell(min_cosine, size), "u long, v long")
         )
         found = near if found is None else found.unionByName(near)
     if found is None:

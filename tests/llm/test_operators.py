@@ -184,6 +184,17 @@ def test_embedding_links_equal_brute_force(spark):
     assert sum(r.kept for r in got.values()) == len({r.component_id for r in got.values()})
 
 
+def test_crowded_cells_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(embedding_join, "PART_VECTORS", 50)
+    vectors = np.ones(32) + 0.05 * np.random.default_rng(5).standard_normal((400, 32))
+    got = embedding_join.near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    assert {(r.n_links, r.component_id) for r in got.collect()} == {(399, 0)}
+    cell = spark.range(800).selectExpr("7L cell", "id % 400 node", "id < 400 home")
+    groups = embedding_join.in_parts(cell).groupBy("home_part", "visitor_part").agg(F.collect_list(F.struct("node", "home")).alias("rows")).collect()
+    met = Counter((a.node, b.node) for g in groups for a in g.rows if a.home for b in g.rows if not b.home)
+    assert len(met) == 400 * 400 and set(met.values()) == {1} and max(len(g.rows) for g in groups) < 200
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p>Plain &amp; simple text", "Plain & simple text"),
     ("<body><nav><a href=x>Home</a></nav><article><h1>T</h1><p>a <b>b</b>c<br>d</p><div class='ad'>Buy</div><p>e</p><section id=comments><p>Nice!</p></section></article><footer>f</footer>", "T a bc d e"),

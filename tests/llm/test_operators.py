@@ -86,6 +86,13 @@ def test_texts_edited_from_one_base_are_one_class(spark, monkeypatch):
     assert [r.doc_id for r in ngram_join.drop_near_copies(docs).collect()] == [0]
 
 
+def test_one_row_is_left_of_copies_that_share_an_id(spark):
+    texts = [[" ".join([*prose(i, 100), end]) for end in ("a", "b")] for i in (50, 51)]
+    rows = [(1, texts[0][0]), (1, texts[0][0]), (1, texts[0][1]), (None, texts[1][0]), (None, texts[1][1]), (2, ""), (2, "")]
+    left = ngram_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(r.doc_id for r in left.collect()) == {1: 1, None: 1, 2: 2}
+
+
 def test_common_counts_equal_intersections():
     sets = [np.unique(np.random.default_rng(i).integers(0, 9000, 3000 * (i % 3))).astype(np.uint64) for i in range(12)]
     for left, right in ((sets, sets), (sets[:5], sets[5:])):

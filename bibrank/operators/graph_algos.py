@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibrank.session import discard, materialize
+from bibrank.session import Steps, materialize
 
 
 def undirected_links(pairs: DataFrame) -> DataFrame:
@@ -62,10 +62,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has one column ``node``; ``links`` holds ``(u, v)`` with
     ``u > v``.  A node without links is its own component.
     """
-    current = materialize(links)
+    steps = Steps(links.sparkSession, "components")
+    current = steps.store(links)
     while not _all_stars(current):
-        previous, current = current, materialize(_small_star(_large_star(current)))
-        discard(previous)
+        previous, current = current, steps.store(_small_star(_large_star(current)))
+        steps.drop(previous)
     roots = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
     return nodes.join(roots, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")

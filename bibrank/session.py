@@ -48,6 +48,45 @@ def discard(df: DataFrame) -> None:
         path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+class Steps:
+    """The steps of an iteration, each computed once and stored for the next.
+
+    A step is written as Parquet to a folder of its own below the session's
+    checkpoint folder, or persisted where the session has none.  Unlike a
+    checkpoint, which keeps the size that was guessed for its plan, a stored
+    step is planned with its true size: guesses multiply at every join, and
+    after a dozen rounds they alone take longer than the work.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = fresh_scratch_dir(spark, purpose) if has_checkpoint_dir(spark) else None
+        self._stored: dict[str, DataFrame] = {}
+        self._count = 0
+
+    def store(self, df: DataFrame, spread: bool = False) -> DataFrame:
+        """``df`` computed once; ``spread`` deals rows that every round reads over all shuffle partitions."""
+        if spread:
+            df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        self._count += 1
+        if self._folder is None:
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.count()
+            return kept
+        path = f"{self._folder}/step-{self._count}"
+        df.write.parquet(path)
+        self._stored[path] = df.sparkSession.read.schema(df.schema).parquet(path)
+        return self._stored[path]
+
+    def drop(self, step: DataFrame) -> None:
+        """Give back what :meth:`store` wrote for ``step``, which must not be read again."""
+        for path in [path for path, stored in self._stored.items() if stored is step]:
+            del self._stored[path]
+            spark = step.sparkSession
+            where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+        step.unpersist()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 

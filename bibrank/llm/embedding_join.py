@@ -4,8 +4,10 @@ Two unit vectors of cosine ``c`` lie ``2 - 2c`` apart in squared distance, and
 a rotation keeps that distance.  Cut into blocks, at least one block must hold
 no more than its proportional share of it.  So each block is joined by range
 on its own: a grid over its first coordinates brings together all vectors
-that may lie within the share, the block distance is checked there, and the
-union of all blocks' pairs is verified on the whole vectors.  Crowded cells are
+that may lie within the share, and the block distance is checked there.  Going round
+the blocks, some starting block also keeps its sum with the next one within two
+shares, so a pair that misses this goes no further.  The union of all blocks'
+pairs is verified on the whole vectors.  Crowded cells are
 dealt into parts, and each pair of parts is compared in a group of its own, so
 no task has to hold a whole cluster or all of its pairs.
 """
@@ -28,7 +30,9 @@ MIN_COSINE = 0.95
 BLOCK_DIMENSIONS = 8
 GRID_DIMENSIONS = 3
 #: Block distances compared at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
+#: Room for the rounding of block distances, which are compared in single precision.
+ROUNDING = 1e-5
 #: Vectors at home, and visitors, that one group compares on average at most.
 PART_VECTORS = 2000
 
@@ -60,20 +64,23 @@ def _grid_rows(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator
         for size in np.unique(sizes):
             own = np.flatnonzero(sizes == size)
             turned = np.frombuffer(b"".join(vectors[i] for i in own)).reshape(len(own), size) @ _rotation(size)
-            starts = range(0, size, BLOCK_DIMENSIONS)
+            blocks = np.zeros((len(own), -(-size // BLOCK_DIMENSIONS), BLOCK_DIMENSIONS))
+            blocks.reshape(len(own), -1)[:, :size] = turned
             reach = _reach(min_cosine, size)
-            for start in starts:
-                block = turned[:, start:start + BLOCK_DIMENSIONS]
-                grid = block[:, :GRID_DIMENSIONS] / (2 * reach)
+            for start in range(blocks.shape[1]):
+                following = blocks[:, (start + 1) % blocks.shape[1]] if blocks.shape[1] > 1 else np.zeros_like(blocks[:, 0])
+                grid = blocks[:, start, :GRID_DIMENSIONS] / (2 * reach)
                 home = np.floor(grid).astype(np.int64)
-                nearer = np.where(grid - home < 0.5, -1, 1)
-                cells = [(home, True)] + [(home + nearer * np.array(step), False) for step in product((0, 1), repeat=grid.shape[1])]
-                values = pa.array([row.tobytes() for row in np.ascontiguousarray(block)], pa.binary())
-                for cell, at_home in cells:
-                    code = np.full(len(own), size * 1000 + start, np.int64)
-                    for column in cell.T:
+                aside = np.where(grid - home < 0.5, -1, 1)
+                gap = np.where(aside < 0, grid - home, 1 - grid + home)
+                values = pa.array([row.tobytes() for row in np.concatenate([blocks[:, start], following], axis=1).astype(np.float32)], pa.binary())
+                for step in (None, *product((0, 1), repeat=GRID_DIMENSIONS)):
+                    beside = np.array(step or (0,) * GRID_DIMENSIONS)
+                    near = np.flatnonzero(((gap * beside) ** 2).sum(1) <= 0.25 + ROUNDING)
+                    code = np.full(len(near), size * 1000 + start, np.int64)
+                    for column in (home + aside * beside)[near].T:
                         code = code * 4001 + column + 2000
-                    yield pa.record_batch({"cell": code, "node": nodes[own], "home": np.full(len(own), at_home), "block": values})
+                    yield pa.record_batch({"cell": code, "node": nodes[own][near], "home": np.full(len(near), step is None), "block": values.take(pa.array(near))})
 
 
 def _reach(min_cosine: float, size: int) -> float:
@@ -99,17 +106,27 @@ def in_parts(rows: DataFrame) -> DataFrame:
 def _close_blocks(min_cosine: float, size: int, table: pa.Table) -> pa.Table:
     home = np.asarray(table.column("home"))
     nodes = np.asarray(table.column("node"))
-    blocks = np.frombuffer(b"".join(table.column("block").to_pylist())).reshape(len(nodes), -1)
-    here, visitors = np.flatnonzero(home), np.flatnonzero(~home)
-    squares, found = (blocks**2).sum(1), []
-    limit = _reach(min_cosine, size) ** 2 + 1e-12
+    blocks = np.frombuffer(b"".join(table.column("block").to_pylist()), np.float32).reshape(len(nodes), 2 * BLOCK_DIMENSIONS)
+    block, following = blocks[:, :BLOCK_DIMENSIONS], blocks[:, BLOCK_DIMENSIONS:]
+    order = np.argsort(nodes)
+    here, visitors, found = order[home[order]], order[~home[order]], []
+    squares, ones = (block**2).sum(1, keepdims=True), np.ones((len(nodes), 1), np.float32)
+    # Squared distances as one product: |a|^2 + |b|^2 - 2ab.
+    left, right = np.hstack([block, squares, ones]), np.hstack([-2 * block, ones, squares])[here].T
+    share = _reach(min_cosine, size) ** 2
     step = max(1, CHUNK // max(1, len(here)))
     for at in range(0, len(visitors), step):
         some = visitors[at:at + step]
-        distance = squares[some, None] + squares[here] - 2 * blocks[some] @ blocks[here].T
-        i, j = np.nonzero(distance <= limit)
-        u, v = nodes[some[i]], nodes[here[j]]
-        found.append(np.unique(np.stack([np.maximum(u, v), np.minimum(u, v)])[:, u != v], axis=1))
+        # Each of two near vectors visits the other; only the visit of the greater one counts.
+        smaller = int(np.searchsorted(nodes[here], nodes[some[-1]]))
+        if not smaller:
+            continue
+        distance = (left[some] @ right[:, :smaller]).ravel()
+        close = np.flatnonzero(distance <= share + ROUNDING)
+        i, j = some[close // smaller], here[close % smaller]
+        both = distance[close] + ((following[i] - following[j]) ** 2).sum(1) <= 2 * share + ROUNDING
+        u, v = nodes[i[both]], nodes[j[both]]
+        found.append(np.unique(np.stack([u, v])[:, u > v], axis=1))
     pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
     return pa.table({"u": pairs[0].astype(np.int64), "v": pairs[1].astype(np.int64)})
 

@@ -206,6 +206,11 @@ def test_crowded_cells_are_compared_in_parts(spark, monkeypatch):
     (None, ""), ("", ""), ("<p>Plain &amp; simple text", "Plain & simple text"),
     ("<body><nav><a href=x>Home</a></nav><article><h1>T</h1><p>a <b>b</b>c<br>d</p><div class='ad'>Buy</div><p>e</p><section id=comments><p>Nice!</p></section></article><footer>f</footer>", "T a bc d e"),
     ("<div class=menu><ul><li><a>x</a></ul></div><div><p>Long enough main text here.</p><p>More.</p></div><div class='cookie-notice'>We use cookies</div><script>if (a</script>", "Long enough main text here. More."),
+    ("<article><h1><a href=x>A linked headline</a></h1><p>Text.</p><ul><li><a>One</a><li><a>Two</a><li><a>Three</a><li><a>Four</a></ul></article>",
+     "A linked headline Text. One Two Three Four"),
+    ("<article><p>First.<p class=ad>Buy this<p>Second.<ul><li class=ad><p>Buy that<li>Third.</ul></article>", "First. Second. Third."),
+    ("<article><p>First.</p><div class='related-work'>Earlier studies.</div><div class='related-posts'>More posts</div></article>", "First. Earlier studies."),
+    (f"<body><div><p>{'long ' * 60}</p><div class=advert>Buy</div><p>Short end.</p></div></body>", f"{'long ' * 60}Short end."),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text

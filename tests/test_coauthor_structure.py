@@ -9,7 +9,7 @@ import pytest
 
 from bibrank.operators.centrality import core_numbers, harmonic_closeness
 from bibrank.operators.communities import community_strengths, modularity, modularity_communities
-from bibrank.plans import coauthors
+from bibrank.plans import analytics, coauthors
 
 
 def random_links(seed: int, n: int, m: int) -> set[tuple[int, int]]:
@@ -102,3 +102,20 @@ def test_author_queries_on_small_tables(spark, tmp_path):
     assert cores == {**dict.fromkeys("abcxyz", 2), "lone": 0}
     closeness = {r.author: r.closeness for r in coauthors.author_closeness(spark, str(tmp_path)).collect()}
     assert closeness["c"] == closeness["x"] == pytest.approx(4) and closeness["a"] == pytest.approx(2 + 1 / 2 + 2 / 3) and closeness["lone"] == 0
+
+
+def test_backbone_equals_taking_pairs_in_order(spark, sf001):
+    pairs = [tuple(r) for r in analytics.coauthor_pair_counts(spark, sf001).select("author_a", "author_b", "papers").collect()]
+    root = {author: author for pair in pairs for author in pair[:2]}
+
+    def find(author):
+        while root[author] != author:
+            author = root[author]
+        return author
+
+    want = set()
+    for a, b, papers in sorted(pairs, key=lambda p: (-p[2], p[0].encode(), p[1].encode())):
+        if find(a) != find(b):
+            root[find(a)] = find(b)
+            want.add((a, b, papers))
+    assert {tuple(r) for r in coauthors.collaboration_backbone(spark, sf001).collect()} == want

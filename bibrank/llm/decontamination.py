@@ -7,6 +7,8 @@ replaced: some seed in it avoids both, wherever they stand.  Seeds of
 benchmark items are joined with the seeds at every word of every document;
 each hit fixes an alignment, which is then checked word by word.
 
+Items too short for that stretch are looked up whole, every word in its place.
+
 All of it runs as DataFrame expressions.
 """
 
@@ -22,6 +24,8 @@ from bibrank.sources.tables import read_table
 MASKS = ((0, 1, 3, 6, 7),)
 WINDOW = 13
 MAX_REPLACED = 2
+#: Items of fewer words are too common to be found inside a text; they match a text that holds nothing else.
+SHORTEST_PASSAGE = 5
 
 
 def word_codes(text: str | Column) -> Column:
@@ -39,11 +43,31 @@ def _seeds(codes: str) -> Column:
     return F.posexplode(of(MASKS[0])) if len(MASKS) == 1 else F.posexplode(F.flatten(F.array(*map(of, MASKS))))
 
 
+def _words_only(codes: Column) -> Column:
+    """``codes`` without the empty words that punctuation leaves at the ends of a text."""
+    return F.filter(codes, lambda code: code != F.xxhash64(F.lit("")))
+
+
+def short_item_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``(key, item_id)``: documents that hold all words of an item of fewer than 13, in its order."""
+    items = written(benchmark.select("item_id", _words_only(word_codes("text")).alias("passage"))
+                    .where(F.size("passage").between(1, WINDOW - 1)).distinct(), "short-items")
+    lengths = sorted(r[0] for r in items.select(F.size("passage")).distinct().collect())  # 12 at most
+    if not lengths:
+        return items.select(F.lit(0).cast("long").alias("key"), "item_id")
+    codes = documents.where("text IS NOT NULL").select(row_key().alias("key"), _words_only(word_codes("text")).alias("codes"))
+    whole = F.when(F.size("codes") < SHORTEST_PASSAGE, F.array("codes")).otherwise(F.array().cast("array<array<bigint>>"))
+    passages = lambda n: F.transform(F.slice("codes", 1, F.greatest(F.size("codes") - (n - 1), F.lit(0))), lambda _, i: F.slice("codes", i + 1, F.lit(n)))
+    found = codes.select("key", F.explode(F.concat(whole, *(passages(n) for n in lengths if n >= SHORTEST_PASSAGE))).alias("passage"))
+    return found.join(broadcast_if_small(items), "passage").select("key", "item_id").distinct()
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(key, item_ids)``: documents that hold 13 words of a benchmark item, up to two of them replaced.
 
-    Items under 13 words are too short to tell and match nothing; so do null
-    and empty texts on either side.  Where a document ends within a stretch, the
+    An item of 5 to 12 words must be there whole and unchanged, and one of
+    fewer words must be all that the document says.  Null and empty texts on
+    either side match nothing.  Where a document ends within a stretch, the
     words beyond its end count as replaced.
     """
     items = written(benchmark.select("item_id", word_codes("text").alias("item")).where(F.size("item") >= WINDOW).distinct(), "benchmark-items")
@@ -62,7 +86,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda start: F.aggregate(F.slice("same", start, F.lit(WINDOW)), F.lit(0), lambda a, b: a + b) >= WINDOW - MAX_REPLACED)
     return (
         hit_documents.select("key", word_codes("text").alias("codes")).join(hits, "key").join(broadcast_if_small(items), "item_id")
-        .select("key", "item_id", same.alias("same")).where(matched)
+        .select("key", "item_id", same.alias("same")).where(matched).select("key", "item_id")
+        .unionByName(short_item_overlaps(documents, benchmark))
         .groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
 

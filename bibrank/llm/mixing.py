@@ -25,7 +25,7 @@ MAX_REPEATS = 2.0
 
 
 def _tokens() -> Column:
-    return F.coalesce(F.size(F.split(F.trim("text"), r"\s+")), F.lit(0)).cast("long")
+    return F.when(F.col("text").rlike(r"\S"), F.size(F.split(F.trim("text"), r"\s+"))).otherwise(0).cast("long")
 
 
 def _measures(shares: DataFrame, exponents: list[float]) -> list[tuple[float, float]]:

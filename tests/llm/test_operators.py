@@ -140,6 +140,15 @@ def test_decontamination_tolerates_two_replaced_words(spark):
     assert decontamination.drop_contaminated(docs, bench.limit(0)).count() == 6
 
 
+def test_short_items_are_matched_whole(spark):
+    docs = spark.createDataFrame([(1, "So, who wrote the first novel? Nobody."), (2, "who wrote the second first novel"), (3, "(Forty two)"), (4, "forty two apples"),
+                                  (5, "who wrote the first"), (6, None), (7, "..."), (8, "")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Who wrote the first novel?"), (2, "Forty two."), (3, ""), (4, "?!")], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, bench)
+    assert sorted(r.item_ids for r in found.collect()) == [[1], [2]]
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()} == {2, 4, 5, 6, 7, 8}
+
+
 def test_toxic_words_are_learned_and_located(spark):
     def text(i: int, toxic: bool) -> str:
         words = prose(i, 60)
@@ -233,6 +242,8 @@ def test_mixing_keeps_every_document_and_the_limit(spark):
     assert set(uses) == set(range(350)) and max(uses.values()) == 3
     assert all(uses[i] == 1 for i in range(300))
     assert mixing.mix_sources(docs.limit(0)).isEmpty()
+    blank = docs.unionByName(spark.createDataFrame([(900 + i, t, "blank") for i, t in enumerate(["", " \t\n", None])], docs.schema))
+    assert all(n == 1 for i, n in Counter(r.doc_id for r in mixing.mix_sources(blank).collect()).items() if i >= 900)
 
 
 @pytest.mark.parametrize("run", [

@@ -26,8 +26,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without line blocks that an earlier one holds; those that lose all their text go."""
-    left = drop_repeated_lines(docs, count="lines_removed")
-    left = left.where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
+    left = drop_repeated_lines(docs, count="__lines_removed")
+    left = left.where((F.col("__lines_removed") == 0) | (F.trim("text") != ""))
     return left.select(*(F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns))
 
 

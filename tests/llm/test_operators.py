@@ -11,6 +11,7 @@ from itertools import combinations
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,6 +187,36 @@ def test_exchange_separates_two_vocabularies():
     assert len(set(classes[:4])) == len(set(classes[4:])) == 1 and classes[0] != classes[4]
 
 
+def test_every_repeated_word_gets_a_class_of_its_own_language(spark, monkeypatch):
+    # Made-up texts in two vocabularies; only the twenty most common words are clustered first.
+    monkeypatch.setattr(class_lm, "FIRST_WORDS", 20)
+    monkeypatch.setattr(class_lm, "FREQUENT_WORDS", 100)
+    draw = lambda i: [f"{'ab'[i % 2]}{int(300 * random.Random(f'{i}-{j}').random() ** 2)}" for j in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(draw(i))) for i in range(400)] + [(400, None), (401, "")], "doc_id long, text string")
+    model, chosen = class_lm.fit_classes(docs.where("doc_id < 300"))
+    assert len(model.words) == 100 and chosen.count() > 500
+    assert chosen.where(f"(n >= {class_lm.MIN_COUNT}) != (class < {class_lm.CLASSES})").isEmpty()
+    ids = {w: next(class_lm._sequences(pa.array([w])))[0][1] for w in {w for i in range(300) for w in draw(i)}}
+    classes = {r.word: r["class"] for r in chosen.collect()}
+    sides = Counter((classes[h], w[0]) for w, h in ids.items() if classes[h] < class_lm.CLASSES)
+    assert sum(max(sides[c, "a"], sides[c, "b"]) for c in range(class_lm.CLASSES)) > 0.97 * sum(sides.values())
+    got = class_lm.score_texts(docs, F.col("doc_id") < 300).where("doc_id >= 300 AND doc_id < 400").agg(F.sum("score") - F.sum("base_score"), F.sum("n_tokens")).first()
+    assert got[0] / got[1] > 0.2
+
+
+def test_word_probabilities_sum_to_one(spark):
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 40)[:30] + ["x", "y", "x"])) for i in range(40)], "doc_id long, text string")
+    model, chosen = class_lm.fit_classes(docs)
+    rows = chosen.toPandas()
+    n, classes = np.append(rows.n, 0), np.append(rows["class"], class_lm.CLASSES)
+    assert np.allclose((model.emission[:, classes] * (n + (classes == class_lm.CLASSES))).sum(1), 1)
+
+
+def test_scores_without_training_rows(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in class_lm.score_texts(docs, F.lit(False)).collect()} == {(1, 3, 0, 0, 0.0), (2, 1, 0, 0, 0.0)}
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 32))

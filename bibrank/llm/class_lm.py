@@ -208,35 +208,44 @@ def _choose_classes(rows: DataFrame, words: np.ndarray, classes: np.ndarray, tra
         .groupBy("word", "history").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("history", "n")).alias("found"))
     )
     chosen = written(by_word.mapInArrow(lambda b: _choose(transitions, b), "word long, n long, class int, found array<struct<history:int,n:long>>"), "word-classes")
-    sums = chosen.select("class", F.explode("found").alias("f")).groupBy("class", "f.history").agg(F.sum("f.n").alias("n")).toPandas()
+    sums = chosen.select("class", F.explode("found").alias("f")).groupBy("class", "f.history").agg(F.sum("f.n").alias("n")).toArrow()
     table = np.zeros((CLASSES, CLASSES + 1))
-    table[sums.history.to_numpy(int), sums["class"].to_numpy(int)] = sums.n
+    table[sums["history"].to_numpy(), sums["class"].to_numpy()] = sums["n"].to_numpy()
     return chosen.drop("found"), table
 
 
-def fit_classes(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of all rows of ``(text)`` and ``(word, n, class)`` of every word in them."""
-    rows = keep_batches_small(texts).select("text")
+def _first_classes(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most common words (sorted), their classes by exchange clustering, and how often each class follows each."""
     first = (
         rows.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "key").limit(FIRST_WORDS).toPandas()
+        .orderBy(F.desc("n"), "key").limit(FIRST_WORDS).toArrow()
     )
-    words = np.unique(np.append(first.key.to_numpy(np.int64), END))
+    words = np.unique(np.append(first["key"].to_numpy(), END))
     size = len(words)
-    found = rows.mapInArrow(lambda b: _count_pairs(words, b), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.mapInArrow(lambda b: _count_pairs(words, b), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(size * size)
-    pairs[found.pair.to_numpy(int)] = found.n
+    for batch in found.to_batches():
+        pairs[batch.column("pair").to_numpy()] = batch.column("n").to_numpy()
+    del found
     pairs = pairs.reshape(size, size)
     by_use = np.argsort(-pairs.sum(0), kind="stable")
-    histories = np.zeros(size, int)
-    histories[by_use] = exchange_classes(pairs[np.ix_(by_use, by_use)])
-    member = np.eye(CLASSES)[histories]
-    table = member.T @ pairs @ member
+    classes = np.zeros(size, int)
+    classes[by_use] = exchange_classes(pairs[np.ix_(by_use, by_use)])
+    member = np.eye(CLASSES)[classes]
+    return words, classes, member.T @ pairs @ member
+
+
+def fit_classes(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """The model of all rows of ``(text)`` and ``(word, n, class)`` of every word in them."""
+    rows = keep_batches_small(texts).select("text")
+    words, histories, table = _first_classes(rows)
     for choice in range(CHOICES):
         chosen, table = _choose_classes(rows, words, histories, table[:, :CLASSES])
-        frequent = chosen.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+        frequent = chosen.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+        order = np.argsort(frequent["word"].to_numpy())
+        ranked, counts, classes = (frequent[name].to_numpy()[order] for name in ("word", "n", "class"))
         if choice < CHOICES - 1:
-            words, histories = frequent.word.to_numpy(np.int64), frequent["class"].to_numpy(int)
+            words, histories = ranked, classes.copy()
             # A text's first word follows an end, which always needs a class.
             histories[(words == END) & (histories == CLASSES)] = 0
     sizes = chosen.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas().set_index("class").reindex(range(CLASSES + 1), fill_value=0)
@@ -246,9 +255,9 @@ def fit_classes(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     weights[CLASSES] += sizes.words[CLASSES] + 1
     smoothed = (table + 0.5) * (weights > 0)
     emission = smoothed / smoothed.sum(1, keepdims=True) / np.maximum(weights, 1)
-    place = _look_up(words, frequent.word.to_numpy(np.int64))
+    place = _look_up(words, ranked)
     own = np.where(place >= 0, histories[place], CLASSES)
-    return ClassModel(frequent.word.to_numpy(np.int64), frequent.n.to_numpy(float), frequent["class"].to_numpy(int), own, emission, n_tokens, n_words), chosen
+    return ClassModel(ranked, counts.astype(float), classes, own, emission, n_tokens, n_words), chosen
 
 
 def _score_parts(model: ClassModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibrank.llm.html_text import main_text
-from bibrank.llm.keys import keep_batches_small, written
+from bibrank.llm.keys import MAX_BROADCAST_ROWS, keep_batches_small, written
 from bibrank.sources.tables import read_table
 
 TRIGRAM_BUCKETS = 1 << 14
@@ -100,7 +100,8 @@ def page_languages(pages: DataFrame, languages: list[str], model: np.ndarray) ->
 
     overall = level().withColumn("all_pages", F.lit(float(max(1, scored.count()))))
     joined = rows.join(F.broadcast(overall), "language")
-    joined = joined.join(F.broadcast(level("declared")) if scored.select("declared").distinct().count() < 100_000 else level("declared"), ["declared", "language"])
+    few = scored.select("declared").distinct().count() * len(languages) <= MAX_BROADCAST_ROWS
+    joined = joined.join(F.broadcast(level("declared")) if few else level("declared"), ["declared", "language"])
     for name in ("suffix", "domain", "host"):
         joined = joined.join(level(name), [name, "language"]).join(_sizes(rows, name), name)
     prior = (F.col("n") + 1) / (F.col("all_pages") + len(languages))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,33 +21,18 @@ from bibrank.operators import edges as E
 from bibrank.operators import rank as R
 from bibrank.sources.rank_text import write_rank_text
 from bibrank.session import materialize
-from bibrank.sources.xml_scan import (
-    PUBLICATION_TAGS,
-    labelled_fragments,
-    read_lines,
-    records_from_lines,
-)
+from bibrank.sources.xml_scan import PUBLICATION_TAGS, scan_records
 
 
 def xml_publications(spark: SparkSession, folder: str, tags: Sequence[str] = PUBLICATION_TAGS,
                      encoding: str = "UTF-8") -> DataFrame:
-    """One publication row per kept record of the wanted tags (eager).
-
-    The scan's labelled fragments are cached for the job, so the per-split
-    window runs once for all of the scan's branches; the publication table,
-    much smaller than the text, is materialised and the cache released.
-    """
-    lines = read_lines(spark, folder, encoding)
-    frags = labelled_fragments(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    records = records_from_lines(lines, tags, frags)
-    pubs = materialize(records.select(
+    """One publication row per kept record of the wanted tags (computed at once and stored)."""
+    return materialize(scan_records(spark, folder, tags, encoding).select(
         "file_path", "rec_offset", "tag",
         record_key("xml").alias("rec_key"),
         line_authors("xml").alias("authors"),
         line_venue("xml").alias("venue"),
     ))
-    frags.unpersist()
-    return pubs
 
 
 def xml_to_publications(spark: SparkSession, folder: str, table_path: str,

@@ -6,34 +6,31 @@ of any record tag comes before that end tag and the file does not end
 first.  Records never span files, and the result is the same whatever the
 input split size or compression.
 
-How the scan works, all with DataFrame operations:
-
-1. The text source reads lines (``\\n`` only, so CR characters stay) in
-   parallel splits, tagged with their file, split start and an id that is
-   increasing within a split.
-2. Each line is cut in front of every start tag, giving fragments.
-3. One window per (file, split), ordered by line id, gives every fragment
-   its character offset inside the split and the offset of the latest start
-   tag at or before it: the segment it belongs to.
-4. Fragments are concatenated per segment without a further shuffle (the
-   data is already clustered by file and split).
-5. Only the boundary pieces cross splits: a split's last, still open
-   segment and the fragments before the next split's first start tag.  A
-   table with one row per split (offsets, whether it holds a start tag) maps
-   every such head to its owner; the pieces are then stitched together.
-6. A segment keeps the text through the first end tag of its own tag; a
-   segment with no end tag is an unclosed record, or a truncated one when no
-   start tag follows in the file.
+How the scan works:
+
+1. The text source reads each file in parallel splits, cut in front of every
+   end tag rather than at line ends, so files without line ends are split too
+   and white space stays as it is.
+2. Each task reads its splits once, in order, and returns the records that lie
+   whole inside a split.  Text between records is dropped at once.
+3. Only the edges of a split are left: the text before its first start tag and
+   the record still open at its end.  With its length they make one row per
+   split, from which records across splits are stitched and offsets inside a
+   file are summed.  The text of whole records is never shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bibrank.session import materialize
+
 # The ten record element names of the bibliography format.
 RECORD_TAGS = (
     "article", "inproceedings", "proceedings", "book", "incollection",
@@ -43,12 +40,107 @@ RECORD_TAGS = (
 PUBLICATION_TAGS = ("article", "inproceedings")
 
 _TAG_ALTERNATION = "|".join(RECORD_TAGS)
-# Cut a line in front of every record start tag (zero-width).
-_SPLIT_BEFORE_START = rf"(?=<(?:{_TAG_ALTERNATION})(?:[\s>]|$))"
-# A start tag anywhere in a line.
-_START_ANYWHERE = rf"<(?:{_TAG_ALTERNATION})(?:[\s>]|$)"
-# The tag name of a fragment that begins with a start tag.
-_LEADING_START = rf"^<({_TAG_ALTERNATION})(?:[\s>]|$)"
+# A start tag (name in group 1) or an end tag (name in group 2).
+_TAG = re.compile(rf"<(?:({_TAG_ALTERNATION})[ \t\n\x0b\f\r>]|/({_TAG_ALTERNATION})>)")
+# What the text source cuts at: it never lies inside a start tag's name.
+_CUT = "</"
+# Splits (a path and two numbers each) that a broadcast may hold.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+_PIECES = "path string, block long, rel long, tag string, status string, xml string"
+_EDGES = "path string, block long, chars long, has_start boolean, head string, tag string, rel long, tail string"
+
+
+class _Split:
+    """What one split holds, read piece by piece.
+
+    ``tag`` names the record that is open, ``rel`` its offset in the split and
+    ``text`` what was read of it.  ``head`` is the text before the first start
+    tag; a file's first split needs none, as no record is open before it.
+    """
+
+    def __init__(self, path: str, block: int):
+        self.path, self.block = path, block
+        self.chars, self.has_start = 0, False
+        self.head: list[str] = []
+        self.tag, self.rel, self.text = None, None, []
+
+    def read(self, text: str) -> Iterator[tuple]:
+        """Take in the next text; yields ``(rel, tag, status, xml)`` of every record that it ends."""
+        begin = 0
+        for found in _TAG.finditer(text):
+            start, end = found.groups()
+            if start:
+                if self.tag:
+                    yield self.rel, self.tag, "unclosed", None
+                begin = found.start()
+                if not self.has_start:
+                    self._keep_head(text[:begin])
+                self.has_start = True
+                self.tag, self.rel, self.text = start, self.chars + begin, []
+            elif self.tag and end == self.tag:
+                yield self.rel, self.tag, "ok", "".join([*self.text, text[begin:found.end()]])
+                self.tag, self.rel, self.text = None, None, []
+        if self.tag:
+            self.text.append(text[begin:])
+        if not self.has_start:
+            self._keep_head(text)
+        self.chars += len(text)
+
+    def _keep_head(self, text: str) -> None:
+        if self.block:
+            self.head.append(text)
+
+    def edges(self) -> tuple:
+        return (self.path, self.block, self.chars, self.has_start, "".join(self.head),
+                self.tag, self.rel, "".join(self.text) if self.tag else None)
+
+
+def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Split, list[tuple], bool]]:
+    """Each split's records as they end, and whether the split itself has ended."""
+    split = None
+    for batch in batches:
+        paths = batch.column("path").dictionary_encode()
+        blocks = batch.column("block").to_numpy()
+        changes = np.flatnonzero((np.diff(paths.indices.to_numpy()) != 0) | (np.diff(blocks) != 0)) + 1
+        for first, end in zip([0, *changes], [*changes, len(blocks)]):
+            if first == end:
+                continue
+            path, block = paths[first].as_py(), int(blocks[first])
+            text = _CUT.join(batch.column("value").slice(first, end - first).to_pylist())
+            if split is None or (split.path, split.block) != (path, block):
+                if split is not None:
+                    yield split, [], True
+                split = _Split(path, block)
+                # Only the beginning of a file does not follow a cut.
+                text = text if block == 0 else _CUT + text
+            else:
+                text = _CUT + text
+            yield split, list(split.read(text)), False
+    if split is not None:
+        yield split, [], True
+
+
+def _whole_records(tags: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, records, _ in _read_splits(batches):
+            wanted = [r for r in records if r[1] in tags]
+            if wanted:
+                rel, tag, status, xml = zip(*wanted)
+                yield pa.record_batch({
+                    "path": pa.array([split.path] * len(wanted), pa.string()),
+                    "block": pa.array([split.block] * len(wanted), pa.int64()),
+                    "rel": pa.array(rel, pa.int64()), "tag": pa.array(tag, pa.string()),
+                    "status": pa.array(status, pa.string()), "xml": pa.array(xml, pa.string())})
+    return cut
+
+
+def _split_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.string(), pa.string(), pa.int64(), pa.string()]
+    names = [column.split()[0] for column in _EDGES.split(", ")]
+    for split, _, ended in _read_splits(batches):
+        if ended:
+            yield pa.record_batch([pa.array([v], t) for v, t in zip(split.edges(), types)], names=names)
 
 
 def qualified_root(spark: SparkSession, folder: str) -> str:
@@ -59,204 +151,95 @@ def qualified_root(spark: SparkSession, folder: str) -> str:
     return re.sub(r"^file:/+", "file:/", fs.makeQualified(path).toUri().toString()).rstrip("/")
 
 
-def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8",
-               path_glob: str | None = None, files: list[str] | None = None) -> DataFrame:
-    """Every line of every file below ``folder`` (plain or compressed).
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    """The readable path below ``folder`` of the address in column ``path``."""
+    root = qualified_root(spark, folder) + "/"
+    source = F.regexp_replace("path", "^file:/+", "file:/")
+    below = F.when(source.startswith(root), F.substring(source, len(root) + 1, 1 << 30)).otherwise(source)
+    # A plus sign stands for itself in a path.
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
+def read_pieces(spark: SparkSession, folder: str, encoding: str = "UTF-8",
+                path_glob: str | None = None, files: list[str] | None = None) -> DataFrame:
+    """The text of every file below ``folder`` (plain or compressed), cut at every ``</``.
 
-    Columns: ``file_path`` (relative to ``folder``), ``block`` (byte offset
-    of the split the line was read in), ``lid`` (increasing within a split)
-    and ``value`` (decoded with ``encoding``; a trailing CR is kept).  With
-    ``files``, only those files (below ``folder``) are read.
+    Columns: ``path`` (the file's address), ``block`` (byte offset of the split
+    a piece was read in) and ``value`` (decoded with ``encoding``; bytes that
+    are no UTF-8 become replacement characters).  The pieces of a split are in
+    order.  With ``files``, only those files are read.
     """
     if encoding.upper().startswith(("UTF-16", "UTF-32", "UTF16", "UTF32")):
-        raise ValueError(f"{encoding} is not supported: lines are cut at single newline bytes")
-    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+        raise ValueError(f"{encoding} is not supported: text is cut at single bytes")
+    reader = spark.read.option("lineSep", _CUT).option("recursiveFileLookup", "true")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     raw = reader.text(files) if files is not None else reader.text(folder)
-    root = qualified_root(spark, folder) + "/"
-    value = F.col("value")
+    value = F.make_valid_utf8("value")
     if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8"):
         value = F.decode(F.col("value").cast("binary"), encoding)
-    source = F.regexp_replace("_metadata.file_path", "^file:/+", "file:/")
-    return raw.select(
-        # A plus sign stands for itself in a path.
-        F.url_decode(F.replace(
-            F.when(source.startswith(root), F.substring(source, len(root) + 1, 1 << 30)).otherwise(source), F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("lid"),
-        value.alias("value"),
-    )
+    return raw.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), value.alias("value"))
 
 
-def _fragments(lines: DataFrame) -> DataFrame:
-    """Lines cut in front of start tags, with offsets and segment labels.
-
-    ``rel`` is a fragment's character offset inside its split, ``seg`` and
-    ``tag`` the offset and name of the latest start tag at or before it
-    (null before the split's first start tag) and ``split_last`` the offset
-    of the split's last start tag.  All come from one window per (file,
-    split).
-    """
-    frags = lines.select(
-        "file_path", "block", "lid",
-        F.posexplode(F.split("value", _SPLIT_BEFORE_START, -1)).alias("pos", "frag"),
-        F.size(F.split("value", _SPLIT_BEFORE_START, -1)).alias("nfrag"),
-    )
-    last_in_line = F.col("pos") == F.col("nfrag") - 1
-    frags = frags.select(
-        "file_path", "block", "lid", "pos",
-        F.concat("frag", F.when(last_in_line, F.lit("\n")).otherwise(F.lit(""))).alias("piece"),
-        F.regexp_extract("frag", _LEADING_START, 1).alias("start_tag"),
-    )
-    in_split = Window.partitionBy("file_path", "block").orderBy("lid", "pos")
-    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rel = F.coalesce(F.sum(F.length("piece")).over(before), F.lit(0)).cast("long")
-    is_start = F.col("start_tag") != ""
-    start_rel = F.when(is_start, F.col("rel"))
-    return frags.withColumn("rel", rel).select(
-        "*",
-        F.last(start_rel, ignorenulls=True).over(upto).alias("seg"),
-        F.last(F.when(is_start, F.col("start_tag")), ignorenulls=True).over(upto).alias("tag"),
-        F.max(start_rel).over(whole).alias("split_last"),
-    )
-
-
-def _segments(frags: DataFrame) -> DataFrame:
-    """Fragments concatenated per (file, split, segment); ``seg`` null = head.
-
-    The fragments are already clustered by (file, split), so this
-    aggregation adds no shuffle.  ``split_last`` and ``tag`` are constant
-    per segment and are grouping keys, so filters on them (the split's open
-    tail, the wanted record types) are applied before text is aggregated.
-    """
-    ordered = F.array_sort(F.collect_list(F.struct("lid", "pos", "piece")))
-    return frags.groupBy("file_path", "block", "split_last", "seg", "tag").agg(
-        F.array_join(F.transform(ordered, lambda x: x["piece"]), "").alias("text"),
-    )
-
-
-def _split_table(lines: DataFrame) -> DataFrame:
-    """One row per (file, split): character base, owner of its head, later starts.
-
-    Built from a cheap aggregate of the lines (their lengths and whether they
-    hold a start tag), combined map-side, so it costs one small row per
-    split; a window per file orders the splits.
-    """
-    per_split = lines.groupBy("file_path", "block").agg(
-        F.sum(F.length("value") + 1).alias("chars"),
-        F.max(F.col("value").rlike(_START_ANYWHERE).cast("int")).alias("has_start"),
-    )
-    in_file = Window.partitionBy("file_path").orderBy("block")
+def _located_edges(edges: DataFrame) -> DataFrame:
+    """Edges with their split's offset in the file, the record open before it, and whether start tags follow."""
+    in_file = Window.partitionBy("path").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     later = in_file.rowsBetween(1, Window.unboundedFollowing)
-    return per_split.select(
-        "file_path", "block",
-        F.coalesce(F.sum("chars").over(earlier), F.lit(0)).cast("long").alias("char_base"),
-        F.last(F.when(F.col("has_start") == 1, F.col("block")), ignorenulls=True)
-        .over(earlier).alias("owner_block"),
-        F.coalesce(F.max("has_start").over(later), F.lit(0)).alias("starts_after"),
+    return edges.select(
+        "*",
+        F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("char_base"),
+        F.last(F.when(F.col("has_start"), F.struct("block", "tag")), ignorenulls=True).over(earlier).alias("before"),
+        F.coalesce(F.max("has_start").over(later), F.lit(False)).alias("starts_after"),
     )
 
 
-def labelled_fragments(lines: DataFrame) -> DataFrame:
-    """The fragments of :func:`scan_segments` with offsets and segment labels.
-
-    A caller that reads several results of one scan can persist these and
-    pass them to :func:`scan_segments`, so the per-split window runs once.
-    """
-    return _fragments(lines)
-
+def _stitched_records(edges: DataFrame) -> DataFrame:
+    """The records that are open at the end of a split, with the text that later splits add."""
+    tails = edges.where("tag IS NOT NULL").select(
+        "path", F.col("block").alias("owner"), "block", (F.col("char_base") + F.col("rel")).alias("rec_offset"),
+        "tag", "starts_after", F.col("tail").alias("text"))
+    heads = edges.where("before.tag IS NOT NULL").select(
+        "path", F.col("before.block").alias("owner"), "block", F.lit(None).cast("long").alias("rec_offset"),
+        F.lit(None).cast("string").alias("tag"), F.lit(None).cast("boolean").alias("starts_after"), F.col("head").alias("text"))
+    parts = F.array_sort(F.collect_list(F.struct("block", "text")))
+    whole = tails.unionByName(heads).groupBy("path", "owner").agg(
+        F.max("rec_offset").alias("rec_offset"), F.max("tag").alias("tag"), F.max("starts_after").alias("starts_after"),
+        F.array_join(F.transform(parts, lambda part: part["text"]), "").alias("text"))
+    end = F.expr("instr(text, concat('</', tag, '>'))")
+    return whole.select(
+        "path", "rec_offset", "tag",
+        F.when(end > 0, "ok").when(F.col("starts_after"), "unclosed").otherwise("truncated").alias("status"),
+        F.when(end > 0, F.substring("text", F.lit(1), end + F.length("tag") + 2)).alias("xml"))
 
-def scan_segments(lines: DataFrame, frags: DataFrame | None = None) -> DataFrame:
-    """Every record-tag segment of every file, whole, with its file offset.
 
-    Columns: ``file_path``, ``rec_offset`` (0-based character offset of the
-    start tag's ``<``), ``tag``, ``text`` (from the start tag up to the next
-    start tag or the end of the file) and ``last_in_file``.  ``frags`` are
-    :func:`labelled_fragments` of ``lines`` computed by the caller.
+def scan_record_status(spark: SparkSession, folder: str, tags: Sequence[str] = RECORD_TAGS,
+                       encoding: str = "UTF-8", path_glob: str | None = None,
+                       files: list[str] | None = None) -> DataFrame:
+    """Every start tag of the wanted ``tags``: ``file_path, rec_offset, tag, status, xml``.
+
+    ``file_path`` is relative to ``folder`` and ``rec_offset`` the 0-based
+    character offset of the start tag's ``<``.  ``status`` is ``ok``,
+    ``unclosed`` (another start tag comes first) or ``truncated`` (the file
+    ends first); ``xml`` is the text of an ``ok`` record, else null.  The edges
+    of the splits are read at once, the records when the result is.
     """
-    segs = _segments(frags if frags is not None else _fragments(lines))
-    splits = _split_table(lines)
-
-    complete = segs.where(F.col("seg") < F.col("split_last")).select(
-        "file_path", "block", "seg", "tag", "text", F.lit(False).alias("last_in_file"),
-    )
-    # A split's last segment continues into the heads of the following splits
-    # up to the next split holding a start tag; both are keyed by the owner split.
-    tails = segs.where(F.col("seg") == F.col("split_last")).join(
-        splits.select("file_path", "block", "starts_after"), ["file_path", "block"]
-    ).select(
-        "file_path", F.col("block").alias("owner_block"), F.col("block").alias("order"),
-        "seg", "tag", "text", (F.col("starts_after") == 0).alias("last_in_file"),
-    )
-    heads = segs.where(F.col("seg").isNull()).join(
-        splits.select("file_path", "block", "owner_block"), ["file_path", "block"]
-    ).where(F.col("owner_block").isNotNull()).select(
-        "file_path", "owner_block", F.col("block").alias("order"),
-        F.lit(None).cast("long").alias("seg"), F.lit(None).cast("string").alias("tag"), "text",
-        F.lit(None).cast("boolean").alias("last_in_file"),
-    )
-    stitched = (
-        tails.unionByName(heads)
-        .groupBy("file_path", "owner_block")
-        .agg(
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct("order", "text"))),
-                            lambda x: x["text"]), ""
-            ).alias("text"),
-            F.max("seg").alias("seg"),
-            F.max("tag").alias("tag"),
-            F.max("last_in_file").alias("last_in_file"),
-        )
-        .where(F.col("tag").isNotNull())
-        .select("file_path", F.col("owner_block").alias("block"), "seg", "tag", "text",
-                "last_in_file")
-    )
-    bases = splits.select("file_path", "block", "char_base")
-    return (
-        complete.unionByName(stitched)
-        .join(bases, ["file_path", "block"])
-        .select(
-            "file_path", (F.col("char_base") + F.col("seg")).alias("rec_offset"),
-            "tag", "text", "last_in_file",
-        )
-    )
-
-
-def classify_segments(segments: DataFrame) -> DataFrame:
-    """Add ``status`` (ok, unclosed, truncated) and ``xml`` (kept text or null)."""
-    end_at = F.expr("instr(text, concat('</', tag, '>'))")
-    return segments.withColumn("_end", end_at).select(
-        "file_path", "rec_offset", "tag",
-        F.when(F.col("_end") > 0, "ok")
-        .when(F.col("last_in_file"), "truncated")
-        .otherwise("unclosed").alias("status"),
-        F.when(
-            F.col("_end") > 0,
-            F.expr("substring(text, 1, _end - 1 + length(tag) + 3)"),
-        ).alias("xml"),
-    )
+    tags = tuple(tags)
+    pieces = read_pieces(spark, folder, encoding, path_glob, files)
+    edges = materialize(_located_edges(pieces.mapInArrow(_split_edges, _EDGES)))
+    bases = edges.select("path", "block", "char_base")
+    if bases.limit(MAX_BROADCAST_SPLITS + 1).count() <= MAX_BROADCAST_SPLITS:
+        bases = F.broadcast(bases)
+    whole = pieces.mapInArrow(_whole_records(tags), _PIECES).join(bases, ["path", "block"]).select(
+        "path", (F.col("char_base") + F.col("rel")).alias("rec_offset"), "tag", "status", "xml")
+    stitched = _stitched_records(edges).where(F.col("tag").isin(*tags))
+    return whole.unionByName(stitched).select(
+        _relative_path(spark, folder).alias("file_path"), "rec_offset", "tag", "status", "xml")
 
 
 def scan_records(spark: SparkSession, folder: str, tags: Sequence[str] = PUBLICATION_TAGS,
-                 encoding: str = "UTF-8", path_glob: str | None = None) -> DataFrame:
+                 encoding: str = "UTF-8", path_glob: str | None = None,
+                 files: list[str] | None = None) -> DataFrame:
     """Kept records of the wanted ``tags``: ``file_path, rec_offset, tag, xml``."""
-    return records_from_lines(read_lines(spark, folder, encoding, path_glob), tags)
-
-
-def records_from_lines(lines: DataFrame, tags: Sequence[str] = PUBLICATION_TAGS,
-                       frags: DataFrame | None = None) -> DataFrame:
-    """As :func:`scan_records`, from already-read lines (and optionally their fragments)."""
-    segments = scan_segments(lines, frags).where(F.col("tag").isin(list(tags)))
-    wanted = classify_segments(segments)
-    return wanted.where(F.col("status") == "ok").select("file_path", "rec_offset", "tag", "xml")
-
-
-def scan_record_status(spark: SparkSession, folder: str, tags: Sequence[str] = RECORD_TAGS,
-                       encoding: str = "UTF-8", path_glob: str | None = None) -> DataFrame:
-    """Every start tag of the wanted ``tags`` with its status and kept text."""
-    segments = scan_segments(read_lines(spark, folder, encoding, path_glob))
-    return classify_segments(segments.where(F.col("tag").isin(list(tags))))
+    found = scan_record_status(spark, folder, tags, encoding, path_glob, files)
+    return found.where(F.col("status") == "ok").drop("status")

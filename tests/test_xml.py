@@ -233,6 +233,32 @@ def test_scan_edge_cases(spark, scratch):
     assert all_tags == ["article", "article", "article", "book", "inproceedings", "www"]
 
 
+def test_start_tag_needs_a_character_after_its_name(spark, scratch):
+    # Made-up files that end in or right after the name of a start tag.
+    record = '<bib>\n<article key="a">\n<author>A</author>\n'
+    files = {"name.xml": record + "<article", "line.xml": record + "<article\n", "break.xml": record + "<article\n key='b'></article>"}
+    for compress in (False, True):
+        folder = ref.write_folder(files, os.path.join(scratch, f"xml-name-{compress}"), compress)
+        got = sorted((r.file_path.split(".")[0], r.rec_offset == 6, r.status) for r in scan_record_status(spark, folder).collect())
+        assert got == [("break", False, "ok"), ("break", True, "unclosed"), ("line", False, "truncated"),
+                       ("line", True, "unclosed"), ("name", True, "truncated")]
+
+
+def test_text_between_records_is_dropped(spark, scratch):
+    """A gap over many splits, in a made-up file without line ends, changes no record and joins no row."""
+    gap = "<note>between</note>" * 5000
+    text = "<bib><article key='a'><author>A</author></article>" + gap + "<book key='b'>" + gap + "</book></bib>"
+    folder = ref.write_folder({"gap.xml": text}, os.path.join(scratch, "xml-gap"))
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "8192")
+    try:
+        got = [tuple(r) for r in scan_record_status(spark, folder).collect()]
+    finally:
+        spark.conf.set(name, before)
+    assert_same_rows(got, ref.scan({"gap.xml": text}, RECORD_TAGS))
+
+
 def test_scan_decodes_latin1(spark, scratch):
     # A made-up ISO-8859-1 file: byte 0xF6 is the letter o with diaeresis.
     folder = os.path.join(scratch, "xml-latin1")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 RECORD_TAGS = ("article", "inproceedings", "proceedings", "book", "incollection",
                "phdthesis", "mastersthesis", "www", "person", "data")
-_START = re.compile(r"<(" + "|".join(RECORD_TAGS) + r")(?=[\s>]|$)")
+_START = re.compile(r"<(" + "|".join(RECORD_TAGS) + r")(?=[\s>])")
 
 
 def file_texts(tables_dir: str) -> dict[str, str]:

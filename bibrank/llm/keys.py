@@ -17,10 +17,16 @@ def row_key() -> Column:
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back, so lost executors cost no recomputation."""
-    path = fresh_scratch_dir(df.sparkSession, purpose)
+    """``df`` written once to the shared checkpoint folder and read back, so lost executors cost no recomputation.
+
+    Results are lazy and may read the table at any later time, so it is deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = fresh_scratch_dir(spark, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(stored)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -29,7 +35,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 
-
 def keep_batches_small(df: DataFrame, rows: int = 1000) -> DataFrame:
     """Let Spark hand at most ``rows`` rows at once to Python, so long texts stay within a worker's memory.
 

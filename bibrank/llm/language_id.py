@@ -28,7 +28,8 @@ TRIGRAM_BUCKETS = 1 << 14
 OVERLAP = 3.0
 #: Pages that each level of the address weighs as much as the level above it.
 PRIOR_PAGES = 5.0
-MAX_LANGUAGES = 200
+#: A language whose text likelihood is smaller than the best one's by this factor (as a logarithm) cannot win by other evidence.
+OUT_OF_REACH = 100.0
 
 
 def _trigrams(text: str) -> np.ndarray:
@@ -50,16 +51,18 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_trigrams(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their log trigram probabilities from ``(text, lang)``.
 
-    At most ``MAX_LANGUAGES`` languages are told apart, those with the most text.
+    Every language that occurs is told apart; each takes 128 KB of the model, which Spark's driver holds.
     """
     rows = keep_batches_small(texts).select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     counted = written(rows.mapInArrow(_count_trigrams, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "trigrams")
-    top = counted.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES)
-    kept = counted.join(F.broadcast(top), "lang").select("lang", "bucket", "n").toPandas()
-    languages = sorted(kept.lang.unique())
+    by_language = counted.groupBy("lang").agg(F.collect_list("bucket").alias("buckets"), F.collect_list("n").alias("counts"))
+    found = {row.lang: (row.buckets, row.counts) for row in by_language.toLocalIterator()}
+    languages = sorted(found)
     counts = np.full((len(languages), TRIGRAM_BUCKETS), 0.5)
-    counts[np.searchsorted(languages, kept.lang.to_numpy(str)) if len(kept) else [], kept.bucket.to_numpy(int)] += kept.n.to_numpy(float)
-    return languages, np.log(counts / counts.sum(1, keepdims=True)) if languages else counts
+    for own, language in zip(counts, languages):
+        buckets, n = found.pop(language)
+        own[buckets] += n
+    return languages, np.log(counts / counts.sum(1, keepdims=True))
 
 
 def _declared() -> Column:
@@ -71,8 +74,9 @@ def page_languages(pages: DataFrame, languages: list[str], model: np.ndarray) ->
     """``page_id, url, language, probability`` of every page of ``(page_id, url, html)``.
 
     Null and empty pages, and pages without an address, are judged by the
-    evidence that is left.  Repeated rows share one result each.  Without any
-    known language both results are null.
+    evidence that is left; very long pages are read whole.  Repeated rows share
+    one result each, and of equally likely languages the last in alphabetical
+    order is taken.  Without any known language both results are null.
     """
     base = pages.select("page_id", "url", "html")
     if not languages:
@@ -80,20 +84,26 @@ def page_languages(pages: DataFrame, languages: list[str], model: np.ndarray) ->
 
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logs = [model[:, _trigrams(main_text(html))].sum(1) / OVERLAP for html in batch.column("html").to_pylist()]
-            logs = [(own - own.max()).tolist() for own in logs]
+            within, logs = [], []
+            for html in batch.column("html").to_pylist():
+                own = model @ np.bincount(_trigrams(main_text(html)), minlength=TRIGRAM_BUCKETS) / OVERLAP
+                own -= own.max()
+                within.append(np.flatnonzero(own > -OUT_OF_REACH).astype(np.int32))
+                logs.append(own[within[-1]])
             yield pa.record_batch({"key": batch.column("key"), "host": batch.column("host"), "declared": batch.column("declared"),
-                                   "likelihood": pa.array(logs, pa.list_(pa.float64()))})
+                                   "languages": pa.array(within, pa.list_(pa.int32())), "likelihood": pa.array(logs, pa.list_(pa.float64()))})
 
     key = F.xxhash64("page_id", "url", "html")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     scored = written(
         keep_batches_small(base).select(key.alias("key"), host.alias("host"), _declared().alias("declared"), "html")
-        .mapInArrow(likelihoods, "key long, host string, declared string, likelihood array<double>").dropDuplicates(["key"]), "page-likelihoods")
+        .mapInArrow(likelihoods, "key long, host string, declared string, languages array<int>, likelihood array<double>").dropDuplicates(["key"]), "page-likelihoods")
     total = F.aggregate("likelihood", F.lit(0.0), lambda a, x: a + F.exp(x))
-    rows = scored.withColumn("total", total).select(
+    addressed = scored.select(
         "key", "host", "declared", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1).alias("domain"), F.regexp_extract("host", r"([^.]+)$", 1).alias("suffix"),
-        "total", F.posexplode("likelihood").alias("language", "log")).withColumn("p", F.exp("log") / F.col("total")).drop("total")
+        total.alias("total"), F.arrays_zip("languages", "likelihood").alias("evidence"))
+    rows = addressed.select("key", "host", "declared", "domain", "suffix", "total", F.inline("evidence").alias("language", "log"))
+    rows = rows.withColumn("p", F.exp("log") / F.col("total")).drop("total")
 
     def level(*by: str) -> DataFrame:
         return rows.groupBy(*by, "language").agg(F.sum("p").alias("_".join(["n", *by])))
@@ -103,7 +113,7 @@ def page_languages(pages: DataFrame, languages: list[str], model: np.ndarray) ->
     few = scored.select("declared").distinct().count() * len(languages) <= MAX_BROADCAST_ROWS
     joined = joined.join(F.broadcast(level("declared")) if few else level("declared"), ["declared", "language"])
     for name in ("suffix", "domain", "host"):
-        joined = joined.join(level(name), [name, "language"]).join(_sizes(rows, name), name)
+        joined = joined.join(level(name), [name, "language"]).join(addressed.groupBy(name).agg(F.count(F.lit(1)).alias(f"size_{name}")), name)
     prior = (F.col("n") + 1) / (F.col("all_pages") + len(languages))
     trust = (F.col("n_declared") - F.col("p") + F.lit(0.1)) / (F.col("n") + 1)
     for name in ("suffix", "domain", "host"):
@@ -117,11 +127,6 @@ def page_languages(pages: DataFrame, languages: list[str], model: np.ndarray) ->
     return base.select("page_id", "url", key.alias("__key")).join(result, "__key").drop("__key")
 
 
-def _sizes(rows: DataFrame, name: str) -> DataFrame:
-    """Pages of each host, domain or suffix."""
-    return rows.where("language = 0").groupBy(name).agg(F.count(F.lit(1)).alias(f"size_{name}"))
-
-
 def languages_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every page, with a text model learned from the documents' languages."""
     return page_languages(read_table(spark, tables_dir, "pages"), *fit_trigrams(read_table(spark, tables_dir, "documents")))

@@ -256,6 +256,21 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_hundreds_of_languages_are_told_apart(spark):
+    """250 made-up languages, each with words of its own, and a table without pages."""
+    def text(language: int, seed: int) -> str:
+        words = random.Random(language)
+        lexicon = ["".join(words.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)]
+        return " ".join(random.Random(f"{language}-{seed}").choices(lexicon, k=60))
+
+    languages, model = language_id.fit_trigrams(spark.createDataFrame([(text(i, 0), f"l{i:03}") for i in range(250)], "text string, lang string"))
+    assert len(languages) == 250
+    schema = "page_id long, url string, html string"
+    pages = spark.createDataFrame([(i, None, f"<html><body><article><p>{text(i, 1)}</p></article></body></html>") for i in range(250)], schema)
+    assert all(r.language == f"l{r.page_id:03}" for r in language_id.page_languages(pages, languages, model).collect())
+    assert language_id.page_languages(spark.createDataFrame([], schema), languages, model).collect() == []
+
+
 def test_languages_fuse_text_and_address(spark):
     texts = spark.createDataFrame([("the cat and the dog with them", "en"), ("der hund und die katze nicht", "de"), (None, "en"), ("x", None)], "text string, lang string")
     page = "<html lang='{}'><body><p>{}</p></body></html>"

@@ -33,8 +33,9 @@ GRID_DIMENSIONS = 3
 CHUNK = 1 << 18
 #: Room for the rounding of block distances, which are compared in single precision.
 ROUNDING = 1e-5
-#: Vectors at home, and visitors, that one group compares on average at most.
-PART_VECTORS = 2000
+#: Vectors at home, and visitors, that one group compares on average at most.  A vector is sent once for every
+#: part it meets, so parts are as large as a task's memory easily holds (about 100 bytes a vector).
+PART_VECTORS = 100_000
 
 
 def _rotation(size: int) -> np.ndarray:

@@ -242,6 +242,11 @@ def test_crowded_cells_are_compared_in_parts(spark, monkeypatch):
     assert len(met) == 400 * 400 and set(met.values()) == {1} and max(len(g.rows) for g in groups) < 200
 
 
+def test_a_crowded_cell_sends_each_vector_a_few_times(spark):
+    cell = spark.range(80_000).selectExpr("7L cell", "id % 40000 node", "id < 40000 home")
+    assert embedding_join.in_parts(cell).count() <= 2 * 80_000
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p>Plain &amp; simple text", "Plain & simple text"),
     ("<body><nav><a href=x>Home</a></nav><article><h1>T</h1><p>a <b>b</b>c<br>d</p><div class='ad'>Buy</div><p>e</p><section id=comments><p>Nice!</p></section></article><footer>f</footer>", "T a bc d e"),

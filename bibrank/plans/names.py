@@ -17,8 +17,8 @@ from bibrank.functions.entities import (
     strip_accents_col,
 )
 from bibrank.functions.records import present_authors, spread, venue_of
-from bibrank.operators import edges as E
-from bibrank.operators import rank as R
+from bibrank.operators import paper_rank as P
+from bibrank.session import Steps
 from bibrank.sources.tables import bib_records
 
 
@@ -72,4 +72,4 @@ def canonical_publications(records: DataFrame) -> DataFrame:
 def pagerank_merged_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranking after replacing every spelling with its canonical form."""
     pubs = canonical_publications(bib_records(spark, tables_dir))
-    return R.pagerank(E.distinct_edges(E.publication_edges(pubs)))
+    return P.pagerank(Steps(spark, "canonical-publications").store(pubs))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bibrank.functions.entities import decode_entities_col
 from bibrank.functions.records import spread
 from bibrank.functions.xml_fields import line_authors, line_venue, record_key
-from bibrank.operators import edges as E
+from bibrank.operators import paper_rank as P
 from bibrank.operators import rank as R
 from bibrank.sources.rank_text import write_rank_text
 from bibrank.session import materialize
@@ -49,8 +49,7 @@ def rank_publications(pubs: DataFrame, decode: bool = False, rounds: int = R.ROU
             F.transform("authors", decode_entities_col).alias("authors"),
             decode_entities_col(F.col("venue")).alias("venue"),
         )
-    edge_set = E.distinct_edges(E.publication_edges(spread(pubs.select("authors", "venue"))))
-    return R.pagerank(edge_set, rounds=rounds)
+    return P.pagerank(spread(pubs.select("authors", "venue")), rounds=rounds)
 
 
 def rank_xml_folder(spark: SparkSession, folder: str, tags: Sequence[str] = PUBLICATION_TAGS,

@@ -7,6 +7,8 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from bibrank.operators.centrality import core_numbers, harmonic_closeness
 from bibrank.operators.communities import community_strengths, modularity, modularity_communities
 from bibrank.plans import analytics, coauthors
@@ -119,3 +121,11 @@ def test_backbone_equals_taking_pairs_in_order(spark, sf001):
             root[find(a)] = find(b)
             want.add((a, b, papers))
     assert {tuple(r) for r in coauthors.collaboration_backbone(spark, sf001).collect()} == want
+
+
+def test_links_of_shared_papers_are_not_broadcast(spark, sf001):
+    from bibrank.functions.records import present_authors
+    from bibrank.plans.coauthors import shared_paper_links
+    from bibrank.sources.tables import bib_records
+    occurrences = bib_records(spark, sf001).select("rec_key", F.explode(present_authors("authors")).alias("author")).distinct()
+    assert "Broadcast" not in shared_paper_links(occurrences)._jdf.queryExecution().executedPlan().toString()

@@ -17,6 +17,10 @@ with each other, because texts edited from one base may resemble that base
 only.  Buckets are cut into parts of bounded size, and each pair of parts is a
 task of its own that counts common shingles with a matrix product and returns
 no more links than connect its texts.
+
+With the classes known, all texts of a class are compared with each other, so
+that every link is counted, also between texts that share no band.  This grows
+with the square of a class's different texts, again in parts of bounded size.
 """
 
 from __future__ import annotations
@@ -187,6 +191,44 @@ def _connecting_links(texts: pa.Table) -> pa.Table:
     return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
 
 
+def _count_links(texts: pa.Table) -> pa.Table:
+    """How many similar texts each text has in one pair of parts of a class."""
+    first, other = (texts.filter(pa.compute.equal(texts["second"], second)) for second in (False, True))
+    left, right = ([np.frombuffer(s.as_buffer(), np.uint64) for s in own["shingles"]] for own in (first, other))
+    within = texts["low"][0] == texts["high"][0]
+    if not left or not (within or right):
+        return pa.table({"node": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+    right = left if within else right
+    common = common_counts(left, right).astype(float)
+    total = np.add.outer([len(s) for s in left], [len(s) for s in right])
+    similar = common >= THRESHOLD * (total - common)
+    if within:
+        np.fill_diagonal(similar, False)
+        return pa.table({"node": first["node"], "n": pa.array(similar.sum(1), pa.int64())})
+    nodes = pa.concat_arrays([*first["node"].chunks, *other["node"].chunks])
+    return pa.table({"node": nodes, "n": pa.array(np.concatenate([similar.sum(1), similar.sum(0)]), pa.int64())})
+
+
+def link_counts(classes: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``node, n_links``: with how many other texts of its class each text is similar.
+
+    ``classes`` holds ``node, component`` of all texts with links and
+    ``shingles`` the set of each node.
+    """
+    sized = classes.join(shingles.select("node", F.length("shingles").alias("size")), "node")
+    parts = written(sized.groupBy("component").agg(
+        F.count(F.lit(1)).alias("n"), F.ceil(F.greatest(F.count(F.lit(1)) / PART_TEXTS, F.sum("size") / PART_BYTES)).alias("n_parts")), "class-parts")
+    placed = classes.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), "n_parts"))
+    met = placed.where("n > 2").select("component", "node", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1)).alias("other"))
+    counted = (
+        met.select("component", "node", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), (F.col("part") > F.col("other")).alias("second"))
+        .join(shingles, "node").groupBy("component", "low", "high").applyInArrow(_count_links, "node long, n long")
+    )
+    # Two texts form a class only if they are similar.
+    pairs = placed.where("n = 2").select("node", F.lit(1).cast("long").alias("n"))
+    return counted.unionByName(pairs).groupBy("node").agg(F.sum("n").alias("n_links"))
+
+
 def _with_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     side = lambda name: table.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"))
     return pairs.join(side("u"), "u").join(side("v"), "v")
@@ -232,8 +274,8 @@ def _links_between_classes(rows: DataFrame, classes: DataFrame, shingles: DataFr
     )
 
 
-def similar_pairs(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Verified pairs ``(u, v)`` with ``u > v`` that connect each node with all its near copies.
+def connecting_pairs(documents: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Verified pairs ``(u, v)`` with ``u > v`` that connect each node with all its near copies, and the shingles of all compared nodes.
 
     ``documents`` holds ``key`` and ``text``; ``nodes`` holds ``key, node,
     sketch``, the node of texts without words being null.
@@ -257,21 +299,22 @@ def similar_pairs(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     plausible = _with_sides(pairs, compared, "sketch").mapInArrow(_plausible, "u long, v long")
     found = written(_with_sides(plausible, shingles, "shingles").mapInArrow(_similar, "u long, v long"), "links")
     classes = connected_components(members, found)
-    return found.unionByName(_links_between_classes(led.select("node", "bucket"), classes, shingles)).distinct()
+    return found.unionByName(_links_between_classes(led.select("node", "bucket"), classes, shingles)).distinct(), shingles
 
 
-def _placed(documents: DataFrame) -> DataFrame:
-    """``doc_id, key, node, component, n_links`` of every document row; texts without words have no component."""
+def _placed(documents: DataFrame, count_links: bool = False) -> DataFrame:
+    """``doc_id, key, node, component`` of every document row, and its ``n_links`` if asked for; texts without words have no component."""
     keyed = keep_batches_small(documents).select("doc_id", "text", row_key().alias("key"))
     nodes = written(keyed.select("key", "text").mapInArrow(_sketch, "key long, node long, sketch binary"), "minhash")
-    links = written(similar_pairs(keyed.select("key", "text"), nodes), "similar-pairs")
-    ends = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = connected_components(ends.select("node"), links)
-    return written(
-        keyed.select("doc_id", "key").join(nodes.select("key", "node").dropDuplicates(["key"]), "key")
-        .join(classes, "node", "left").join(ends, "node", "left")
-        .select("doc_id", "key", "node", F.coalesce("component", "node").alias("component"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")),
-        "placed")
+    pairs, shingles = connecting_pairs(keyed.select("key", "text"), nodes)
+    links = written(pairs, "connecting-pairs")
+    classes = connected_components(links.select(F.explode(F.array("u", "v")).alias("node")).distinct(), links)
+    if count_links:
+        classes = written(classes, "classes")
+        classes = classes.join(link_counts(classes, shingles), "node")
+    rows = keyed.select("doc_id", "key").join(nodes.select("key", "node").dropDuplicates(["key"]), "key").join(classes, "node", "left")
+    counts = [F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")] if count_links else []
+    return written(rows.select("doc_id", "key", "node", F.coalesce("component", "node").alias("component"), *counts), "placed")
 
 
 def near_copy_classes(documents: DataFrame) -> DataFrame:
@@ -279,12 +322,11 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
 
     ``class_id`` is the smallest id among the documents that verified links of
     similarity 0.8 or more connect.  ``n_copies`` counts other rows with the
-    same shingles, ``n_links`` the verified links of the text to different
-    texts; within a class these are as many as connect it, not all pairs.
+    same shingles, ``n_links`` the different texts that are similar to the text.
     Texts without words form no class: their ``class_id`` is their own id.
     Repeated rows share everything; a class whose ids are all null has a null id.
     """
-    placed = _placed(documents)
+    placed = _placed(documents, count_links=True)
     copies = placed.groupBy("node").agg(F.count(F.lit(1)).alias("n"))
     names = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return (

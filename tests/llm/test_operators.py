@@ -75,6 +75,19 @@ def test_near_copies_equal_brute_force(documents):
     assert kept == {i for i, c in want.items() if i == c} | {None}
 
 
+def test_every_link_between_different_texts_is_counted(spark, monkeypatch):
+    # Made-up texts: copies of one base with a few words changed, one of them twice, and an unrelated text.
+    monkeypatch.setattr(ngram_join, "PART_TEXTS", 7)
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(f"x{k}" if i in changed else w for i, w in enumerate(base))
+             for k in range(30) for changed in [rng.sample(range(200), k % 6)]]
+    texts += [texts[7], "a text of its own with more than five words"]
+    got = {r.doc_id: r.n_links for r in ngram_join.near_copy_classes(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {i: sum(jaccard(t, other) >= 0.8 for other in set(texts) - {t}) for i, t in enumerate(texts)}
+
+
 def test_texts_edited_from_one_base_are_one_class(spark, monkeypatch):
     # Made-up texts: each variant resembles the base, but not the other variants.
     monkeypatch.setattr(ngram_join, "PART_TEXTS", 150)

@@ -9,6 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from bibrank.operators import graph_algos
 from bibrank.operators.centrality import core_numbers, harmonic_closeness
 from bibrank.operators.communities import community_strengths, modularity, modularity_communities
 from bibrank.plans import analytics, coauthors
@@ -59,6 +60,16 @@ def graph(spark):
     return links, spark.range(300).withColumnRenamed("id", "node"), spark.createDataFrame(sorted(links), "u long, v long")
 
 
+def test_triangles_equal_direct_counting_and_lists_are_compared_once(graph, monkeypatch):
+    links, nodes, table = graph
+    plans = []
+    monkeypatch.setattr(graph_algos, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    near = neighbours(links)
+    want = {v: (len(near[v]), sum(b in near[a] for a in near[v] for b in near[v] if a < b)) for v in range(300)}
+    assert {r.node: (r.neighbors, r.triangles) for r in graph_algos.triangle_counts(nodes, table).collect()} == want
+    assert plans[-1].count("Generate posexplode(ahead") == 1
+
+
 def test_core_numbers_equal_peeling(graph):
     links, nodes, table = graph
     assert {r.node: r.core for r in core_numbers(nodes, table).collect()} == peeled(links, 300)

@@ -9,7 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from bibrank.operators import graph_algos
+from bibrank.operators import centrality, graph_algos
 from bibrank.operators.centrality import core_numbers, harmonic_closeness
 from bibrank.operators.communities import community_strengths, modularity, modularity_communities
 from bibrank.plans import analytics, coauthors
@@ -75,6 +75,22 @@ def test_core_numbers_equal_peeling(graph):
     assert {r.node: r.core for r in core_numbers(nodes, table).collect()} == peeled(links, 300)
 
 
+def test_core_numbers_look_again_only_where_a_neighbour_fell(spark, monkeypatch):
+    store, again = centrality.Steps.store, []
+
+    def watched(steps, df, *args, **kwargs):
+        stored = store(steps, df, *args, **kwargs)
+        if stored.columns == ["u"]:
+            again.append(sorted(r.u for r in stored.collect()))
+        return stored
+
+    monkeypatch.setattr(centrality.Steps, "store", watched)
+    chain = spark.createDataFrame([(i + 1, i) for i in range(1, 8)], "u long, v long")
+    nodes = spark.range(1, 9).toDF("node")
+    assert {r.core for r in core_numbers(nodes, chain).collect()} == {1}
+    assert again == [[3, 6], [4, 5], []]
+
+
 def test_closeness_is_exact_in_small_components_and_near_in_large_ones(graph):
     links, nodes, table = graph
     near = neighbours(links)

author_stats: remove repeated co-author pairs in one direction only

Symptom: author_stats spilled to disk while it removed repeated co-author pairs; a task had to hold every pair twice, as (a, b) and as (b, a).
Evidence: On 0.49 GB of publications with a 4 GB heap for six cores it spilled 6979 MB and shuffled 7490 MB. On 0.06 GB, where nothing spills, the largest task held 319 MB.
Fix: Keep only the direction in which the first name is the smaller one, remove repeats there, and count each remaining pair for both authors.
Effect: at 1 GB of input CPU 1230 -> 858 s, shuffle 8.07 -> 5.52 GB, spill 3.37 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 54 -> 28 s, peak JVM execution memory of a task 885 -> 805 MB; at 6 GB of input CPU 6802 -> 4815 s, shuffle 50.35 -> 37.00 GB, spill 28.82 -> 17.37 GB, read 2.29 -> 2.29 GB, longest task 92 -> 50 s, peak JVM execution memory of a task 1804 -> 940 MB; with hot keys, at 1 GB of input CPU 1150 -> 732 s, shuffle 8.05 -> 5.50 GB, spill 3.37 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 54 -> 23 s, peak JVM execution memory of a task 885 -> 805 MB.

@@ -212,8 +212,9 @@ def author_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
-    pairs = E.coauthor_edges(publications(records)).distinct()
-    coauthors = pairs.groupBy(F.col("src").alias("author")).agg(
+    # Every pair comes in both directions; one of them is enough to find repeated pairs.
+    pairs = E.coauthor_edges(publications(records)).where(F.col("src") < F.col("dst")).distinct()
+    coauthors = pairs.select(F.explode(F.array("src", "dst")).alias("author")).groupBy("author").agg(
         F.count(F.lit(1)).alias("coauthors")
     )
     return base.join(coauthors, "author", "left").select(

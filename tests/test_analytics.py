@@ -282,3 +282,21 @@ def test_write_keyed_table(spark, odd_dir, scratch):
     assert back.select("rec_key").distinct().count() == back.count()
     with pytest.raises(Exception):
         analytics.write_keyed_table(latest, path)
+
+
+def test_author_stats_compares_each_pair_once(spark, sf01):
+    plan = analytics.author_stats(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\(src#\d+ < dst#\d+\)", plan)
+
+
+def test_author_stats_of_repeated_and_incomplete_rows(spark, scratch):
+    rows = [
+        ("k1", ["a", "b", "a", None], "J", None, 2001), ("k1", ["a", "b", "a", None], "J", None, 2001), ("k2", ["b", "a"], None, "B", None),
+        ("k3", ["b", "", "é"], None, None, 1999), ("k4", ["alone"], "J", "B", None), ("k5", [None], "J", None, 2000), ("k6", [], "J", None, 2000),
+        ("k7", None, "J", None, 2000),
+    ]
+    folder = f"{scratch}/odd-authors"
+    spark.createDataFrame(rows, "rec_key string, authors array<string>, journal string, booktitle string, year int").write.parquet(f"{folder}/bib_records.parquet")
+    assert_same_rows(analytics.author_stats(spark, folder).collect(), [
+        ("a", 2, 1, 2, 2001, 2001), ("b", 3, 3, 3, 1999, 2001), ("", 1, 2, 1, 1999, 1999), ("é", 1, 2, 1, 1999, 1999), ("alone", 1, 0, 1, None, None),
+    ])

@@ -52,6 +52,11 @@ class PaperGraph:
         self.steps.clear()
 
 
+def node_names(pubs: DataFrame) -> DataFrame:
+    """Every distinct author and venue of ``pubs`` as ``name``, found in one pass."""
+    return pubs.select(F.explode(F.concat("authors", F.array("venue"))).alias("name")).distinct()
+
+
 def numbered_names(names: DataFrame) -> tuple[DataFrame, int]:
     """``(id, name)`` of every distinct ``name``, and the seed with which no two of them have the same hash."""
     seed = 0
@@ -80,7 +85,7 @@ def paper_graph(pubs: DataFrame, by: Sequence[str] = ()) -> PaperGraph:
     steps = Steps(spark, "paper-ranks")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pubs = pubs.where(F.size("authors") > 0)
-    names, seed = numbered_names(steps.store(pubs.select(F.explode("authors").alias("name")).unionByName(pubs.select(F.col("venue").alias("name"))).distinct()))
+    names, seed = numbered_names(steps.store(node_names(pubs)))
     members = F.array_sort(F.array_distinct(F.transform("authors", lambda a: F.xxhash64(a, F.lit(seed)))))
     # Repeated records and versions with the same authors and venue add no links.
     papers = steps.store(
